@@ -337,3 +337,24 @@ def category_tree_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.approx_price_quantiles(latest_facts(spark, base_dir), _cat(spark, base_dir))
+
+
+# ------------------------------------------------------------------ profiling
+
+
+def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.operators.profiling import profile_columns as profile
+
+    return profile(listings(spark, base_dir))
+
+
+def feed_duplicates_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.operators.profiling import feed_duplicates_report as report
+
+    return report(listings(spark, base_dir))
+
+
+def multi_category_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.operators.profiling import multi_category_products as multi
+
+    return multi(listings(spark, base_dir))
