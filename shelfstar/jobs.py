@@ -358,3 +358,86 @@ def multi_category_products(spark: SparkSession, base_dir: str) -> DataFrame:
     from shelfstar.operators.profiling import multi_category_products as multi
 
     return multi(listings(spark, base_dir))
+
+
+# -------------------------------------------------------------------- history
+
+
+def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.operators.history import price_changes as changes
+
+    return changes(table(spark, base_dir, "wh_snapshot"))
+
+
+def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.operators.history import snapshot_diff as diff
+
+    return diff(table(spark, base_dir, "wh_snapshot"))
+
+
+def weekly_category_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.operators.history import weekly_category_trends as trends
+
+    return trends(table(spark, base_dir, "wh_snapshot"), _cat(spark, base_dir))
+
+
+def current_product_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.operators.history import current_product_state as current
+
+    return current(table(spark, base_dir, "wh_snapshot"))
+
+
+def snapshot_double_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.operators.history import snapshot_double_loads as doubles
+
+    return doubles(table(spark, base_dir, "wh_snapshot"))
+
+
+# ----------------------------------------------------------------- statistics
+
+
+def price_rating_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.operators.statistics import price_rating_correlation as corr
+
+    return corr(latest_facts(spark, base_dir), _cat(spark, base_dir))
+
+
+def rating_vs_price_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.operators.statistics import rating_vs_price_fit as fit
+
+    return fit(latest_facts(spark, base_dir))
+
+
+def approx_distinct_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.operators.statistics import approx_distinct_products as approx
+
+    return approx(listings(spark, base_dir))
+
+
+# ------------------------------------------------------------ star reports
+
+
+def _materialized_star(spark: SparkSession, base_dir: str, name: str) -> tuple[S.Star, str]:
+    out = run_folder(spark, name)
+    return _star(spark, base_dir, work=f"{out}/_work"), out
+
+
+def star_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.plans.export import star_reconcile as reconcile
+
+    star, _ = _materialized_star(spark, base_dir, "reconcile")
+    return reconcile(listings(spark, base_dir), star)
+
+
+def table_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.plans.export import table_summary as summary
+
+    star, _ = _materialized_star(spark, base_dir, "summary")
+    return summary(star, show=False)
+
+
+def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.plans.export import csv_export as export
+
+    star, out = _materialized_star(spark, base_dir, "csv-export")
+    return export(star, f"{out}/csv")
