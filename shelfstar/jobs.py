@@ -441,3 +441,47 @@ def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
     star, out = _materialized_star(spark, base_dir, "csv-export")
     return export(star, f"{out}/csv")
+
+
+# ------------------------------------------------------------------ loads
+
+
+def warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.plans.warehouse_load import load
+
+    return load(warehouse_tables(spark, base_dir), run_folder(spark, "warehouse"))
+
+
+def category_key_extend(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.plans.incremental import category_key_extend as extend, surviving_rows
+
+    merged = extend(surviving_rows(listings(spark, base_dir)), _cat(spark, base_dir))
+    out = run_folder(spark, "category-dim")
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def product_dim_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.plans.incremental import product_dim_upsert as upsert, surviving_rows
+
+    merged = upsert(surviving_rows(listings(spark, base_dir)), _prod(spark, base_dir))
+    out = run_folder(spark, "product-dim")
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def daily_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load every feed day on top of the stored warehouse; days the stored
+    fact already holds are skipped."""
+    from shelfstar.plans.incremental import daily_snapshot_load as load_days
+
+    stored = table(spark, base_dir, "wh_snapshot")
+    stored_dates = [r[0] for r in stored.select("ingestion_date").distinct().collect()]
+    out = run_folder(spark, "daily-load")
+    return load_days(
+        listings(spark, base_dir),
+        _cat(spark, base_dir),
+        stored_dates,
+        f"{out}/fact_product_snapshot",
+        f"{out}/dim_category",
+    )
