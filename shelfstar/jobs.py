@@ -485,3 +485,36 @@ def daily_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
         f"{out}/fact_product_snapshot",
         f"{out}/dim_category",
     )
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.streaming.feed import read_feed_stream
+
+    return read_feed_stream(spark, base_dir.rstrip("/"), file_glob="listings.parquet")
+
+
+def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.streaming.feed import read_late_arrivals, start_late_arrivals
+
+    out = run_folder(spark, "late-arrivals")
+    start_late_arrivals(_feed_stream(spark, base_dir), out).awaitTermination()
+    return read_late_arrivals(spark, out)
+
+
+def daily_listing_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.streaming.feed import read_daily_kpis, start_daily_kpis
+
+    out = run_folder(spark, "daily-kpis")
+    start_daily_kpis(_feed_stream(spark, base_dir), out).awaitTermination()
+    return read_daily_kpis(spark, out)
+
+
+def listing_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    from shelfstar.streaming.feed import read_ingested_fact, start_listing_ingest
+
+    out = run_folder(spark, "stream-ingest")
+    start_listing_ingest(_feed_stream(spark, base_dir), out).awaitTermination()
+    return read_ingested_fact(spark, out)
