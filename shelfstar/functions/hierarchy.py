@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shelfstar.functions.text import strip_unicode
+from shelfstar.functions.flags import count_true
+from shelfstar.functions.text import UNICODE_SPACE_CLASS, strip_unicode
 
 # The category separator and the number of level columns the warehouse holds.
 SEPARATOR = "|"
@@ -24,12 +25,32 @@ def level_names(levels: int = MAX_LEVELS) -> list[str]:
     return [f"cat_l{i}" for i in range(1, levels + 1)]
 
 
+def normalised_path(category: Column) -> Column:
+    """The category as clean segments joined by single separators, built with
+    regular expressions only (so it stays in generated code): white space
+    next to a separator and at the ends is removed, runs of separators
+    collapse, and separators at the ends are dropped. Equal to splitting at
+    every separator, stripping each piece and dropping empty pieces. Null
+    counts as empty and gives the empty string."""
+    text = F.coalesce(category, F.lit(""))
+    text = F.regexp_replace(text, f"[{UNICODE_SPACE_CLASS}]*[{SEPARATOR}][{UNICODE_SPACE_CLASS}]*", SEPARATOR)
+    text = strip_unicode(text)
+    text = F.regexp_replace(text, f"[{SEPARATOR}]+", SEPARATOR)
+    return F.regexp_replace(text, f"^[{SEPARATOR}]|[{SEPARATOR}]$", "")
+
+
+def path_segments(path_col: Column) -> Column:
+    """Segments of a normalised path (an empty array for the empty path)."""
+    return F.when(path_col == F.lit(""), F.array().cast("array<string>")).otherwise(
+        F.split(path_col, _SPLIT_PATTERN)
+    )
+
+
 def segments(category: Column) -> Column:
     """Split at every separator, strip each piece of Unicode white space and
     drop empty pieces, keeping order. Null counts as empty: the result is an
     empty array, never null."""
-    pieces = F.split(F.coalesce(category, F.lit("")), _SPLIT_PATTERN)
-    return F.filter(F.transform(pieces, strip_unicode), lambda s: s != F.lit(""))
+    return path_segments(normalised_path(category))
 
 
 def level(segs: Column, k: int) -> Column:
@@ -80,4 +101,4 @@ def separator_count(path_col: Column) -> Column:
 
 def filled_level_count(level_cols: list[Column]) -> Column:
     """Number of non-null values among the level columns."""
-    return F.size(F.array_compact(F.array(*level_cols)))
+    return count_true([c.isNotNull() for c in level_cols])

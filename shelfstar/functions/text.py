@@ -15,7 +15,12 @@ UNICODE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
 )
 
-_EDGE_SPACE = f"^[{UNICODE_SPACE_CLASS}]+|[{UNICODE_SPACE_CLASS}]+$"
+# The same characters as a plain string, for Spark's character-set trim.
+UNICODE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal number: optional minus, digits, at most one decimal point,
 # at least one digit.
@@ -26,9 +31,9 @@ DIGITS_PATTERN = r"^[0-9]+$"
 
 
 def strip_unicode(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (Spark's `trim` only
-    removes ASCII spaces)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing Unicode white space (Spark's one-argument
+    `trim` only removes ASCII spaces)."""
+    return F.trim(c, F.lit(UNICODE_SPACE_CHARS))
 
 
 def is_blank(c: Column) -> Column:

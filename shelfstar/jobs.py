@@ -453,18 +453,18 @@ def warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_key_extend(spark: SparkSession, base_dir: str) -> DataFrame:
-    from shelfstar.plans.incremental import category_key_extend as extend, surviving_rows
+    from shelfstar.plans.incremental import category_key_extend as extend, flagged_rows
 
-    merged = extend(surviving_rows(listings(spark, base_dir)), _cat(spark, base_dir))
+    merged = extend(flagged_rows(listings(spark, base_dir)), _cat(spark, base_dir))
     out = run_folder(spark, "category-dim")
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def product_dim_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    from shelfstar.plans.incremental import product_dim_upsert as upsert, surviving_rows
+    from shelfstar.plans.incremental import product_dim_upsert as upsert, flagged_rows
 
-    merged = upsert(surviving_rows(listings(spark, base_dir)), _prod(spark, base_dir))
+    merged = upsert(flagged_rows(listings(spark, base_dir)), _prod(spark, base_dir))
     out = run_folder(spark, "product-dim")
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)

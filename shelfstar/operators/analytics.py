@@ -477,8 +477,10 @@ def category_tree_rollup(facts: DataFrame, category: DataFrame) -> DataFrame:
                 F.struct(F.concat_ws(SEPARATOR, *cols).alias("node_path"), F.lit(k).alias("node_depth")),
             )
         )
-    exploded = with_category(facts, category).select(
-        "product_id", F.explode(F.array_compact(F.array(*nodes))).alias("node")
+    exploded = (
+        with_category(facts, category)
+        .select("product_id", F.explode(F.array(*nodes)).alias("node"))
+        .where(F.col("node").isNotNull())
     )
     return (
         exploded.groupBy(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from shelfstar.functions import hierarchy as H
+from shelfstar.functions.flags import names_where
 from shelfstar.functions.parsing import (
     WIDE_DECIMAL,
     parse_discount,
@@ -138,16 +139,13 @@ def repair_numerics(parsed: DataFrame) -> DataFrame:
     disc1 = F.when(disc0.isNull() | disc_ok, disc0).otherwise(recomputed)
     rating1 = F.when(rating0.between(0, 5), rating0).otherwise(zero)
 
-    def changed(before: Column, after: Column, name: str) -> Column:
-        return F.when(~before.eqNullSafe(after), F.lit(name))
-
-    repaired = F.array_compact(
-        F.array(
-            changed(sell0, sell1, "discounted_price"),
-            changed(list0, list1, "actual_price"),
-            changed(disc0, disc1, "discount_percentage"),
-            changed(rating0, rating1, "rating"),
-        )
+    repaired = names_where(
+        [
+            ("discounted_price", ~sell0.eqNullSafe(sell1)),
+            ("actual_price", ~list0.eqNullSafe(list1)),
+            ("discount_percentage", ~disc0.eqNullSafe(disc1)),
+            ("rating", ~rating0.eqNullSafe(rating1)),
+        ]
     )
     return parsed.select(
         "feed_row",

@@ -43,6 +43,24 @@ def dedup_parsed(parsed: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame
     )
 
 
+def best_surviving(flagged: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
+    """The best row per product_id (and `extra_keys`) among rows that break
+    no quarantine rule (`broken` is empty).
+
+    Rejection is the first sort key rather than a filter below the window:
+    a filter on the rules would be pushed beneath the parsing projection and
+    re-run every parser inside the predicate. Here the rules are evaluated
+    once per row, the window keeps the best surviving row first, and groups
+    whose rows were all rejected are dropped after it."""
+    ok = F.size("broken") == 0
+    ranked = best_row(
+        flagged.where(F.col("product_id").isNotNull()),
+        [*extra_keys, "product_id"],
+        [ok.desc(), *product_order()],
+    )
+    return ranked.where(ok)
+
+
 def dedup_products(parsed: DataFrame) -> DataFrame:
     """The deduplicated listing rows with parsed measures and the normalised
     category path."""

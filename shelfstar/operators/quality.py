@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.functions import hierarchy as H
+from shelfstar.functions.flags import names_where
 from shelfstar.functions.text import is_blank
 from shelfstar.sources import schemas
 
@@ -56,7 +57,7 @@ def quarantine_rules(max_levels: int = H.MAX_LEVELS) -> list[tuple[str, Column]]
 def broken_rules(rules: Iterable[tuple[str, Column]] | None = None) -> Column:
     """Array of the names of the rules a row breaks, in rule order."""
     rules = quarantine_rules() if rules is None else rules
-    return F.array_compact(F.array(*[F.when(_true(c), F.lit(name)) for name, c in rules]))
+    return names_where(rules)
 
 
 def with_broken(parsed: DataFrame) -> DataFrame:

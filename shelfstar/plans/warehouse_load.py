@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfstar.functions.flags import names_where
 from shelfstar.sources import schemas
 
 SOURCE_TABLES = {
@@ -31,20 +32,16 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def _reason(cond: Column, name: str) -> Column:
-    return F.when(F.coalesce(cond, F.lit(False)), F.lit(name))
-
-
-def _row_rules(table: str) -> list[Column]:
+def _row_rules(table: str) -> list[tuple[str, Column]]:
     rules = []
     key_cols = sorted({c for key in schemas.KEYS[table] for c in key})
     for c in key_cols:
-        rules.append(_reason(F.col(c).isNull(), f"null_key:{c}"))
+        rules.append((f"null_key:{c}", F.col(c).isNull()))
     for c in schemas.NOT_NULL[table]:
         if c not in key_cols:
-            rules.append(_reason(F.col(c).isNull(), f"not_null:{c}"))
+            rules.append((f"not_null:{c}", F.col(c).isNull()))
     for c, width in schemas.TEXT_WIDTHS[table].items():
-        rules.append(_reason(F.char_length(F.col(c)) > width, f"too_long:{c}"))
+        rules.append((f"too_long:{c}", F.char_length(F.col(c)) > width))
     return rules
 
 
@@ -76,7 +73,11 @@ def validate(df: DataFrame, table: str) -> DataFrame:
     for key in schemas.KEYS[table]:
         rows = _flag_repeated(rows, key)
         dup_cols.append(F.col("_dup_" + "_".join(key)))
-    reasons = F.array_compact(F.array(*_row_rules(table), *dup_cols))
+    no_reason = F.array().cast("array<string>")
+    reasons = F.concat(
+        names_where(_row_rules(table)),
+        *[F.when(c.isNotNull(), F.array(c)).otherwise(no_reason) for c in dup_cols],
+    )
     out = rows.withColumn("reasons", reasons)
     return out.select(*schemas.DDL_SCHEMAS[table].fieldNames(), "reasons")
 
