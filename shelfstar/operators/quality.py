@@ -65,8 +65,17 @@ def with_broken(parsed: DataFrame) -> DataFrame:
 
 
 def quarantined(flagged: DataFrame) -> DataFrame:
-    """Rows breaking at least one rule (raw columns kept)."""
-    return flagged.where(F.size("broken") > 0)
+    """Rows breaking at least one rule (raw columns kept).
+
+    A plain filter on `broken` would be pushed beneath the parsing projection
+    and re-run every parser inside the predicate. Reading `broken` through a
+    task-level expression (the partition id, which the optimizer treats as
+    non-deterministic) keeps the predicate above the projection, so each
+    row's rules are evaluated once."""
+    fenced = flagged.withColumn(
+        "broken", F.when(F.spark_partition_id() >= 0, F.col("broken"))
+    )
+    return fenced.where(F.size("broken") > 0)
 
 
 def survivors(flagged: DataFrame) -> DataFrame:

@@ -32,13 +32,21 @@ NA_TOKENS = (
 )
 
 
+def _sql_string(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def null_tokens(df: DataFrame, columns=LISTING_TEXT_COLUMNS, tokens=NA_TOKENS) -> DataFrame:
     """Replace missing-value tokens by null in the given text columns; every
-    other value is kept byte for byte."""
-    present = [c for c in columns if c in df.columns]
-    return df.withColumns(
-        {c: F.when(~F.col(c).isin(*tokens), F.col(c)) for c in present}
-    )
+    other value is kept byte for byte. The rewrite is one projection given
+    as SQL text, so building it costs a single call into the JVM."""
+    present = set(c for c in columns if c in df.columns)
+    token_list = ", ".join(_sql_string(t) for t in tokens)
+    exprs = [
+        f"CASE WHEN `{c}` IN ({token_list}) THEN NULL ELSE `{c}` END AS `{c}`" if c in present else f"`{c}`"
+        for c in df.columns
+    ]
+    return df.selectExpr(*exprs)
 
 
 def read_listings(spark: SparkSession, path: str) -> DataFrame:
