@@ -518,3 +518,14 @@ def listing_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "stream-ingest")
     start_listing_ingest(_feed_stream(spark, base_dir), out).awaitTermination()
     return read_ingested_fact(spark, out)
+
+
+def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hand the raw feed over as CSV and read it back with the CSV dialect:
+    the result equals the raw listing scan (commas, quotes, pipes, line
+    breaks and the rupee sign survive)."""
+    from shelfstar.sources.csv import read_listings_csv, write_csv
+
+    out = run_folder(spark, "csv-feed")
+    write_csv(spark.read.parquet(_path(base_dir, "listings")), out)
+    return read_listings_csv(spark, out)

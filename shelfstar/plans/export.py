@@ -5,9 +5,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfstar.plans.star import Star
+from shelfstar.sources.csv import read_csv_as, write_csv
 
 STAR_TABLE_ORDER = ("dim_category", "dim_product", "bridge_product_category", "fact_product_snapshot")
 
@@ -19,33 +19,6 @@ STAR_TABLE_KEYS = {
     "fact_product_snapshot": ["product_id"],
 }
 
-# CSV dialect: RFC 4180 quoting (quotes doubled), values never trimmed, nulls
-# as empty fields and empty strings as a quoted empty field, UTF-8.
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "quoteAll": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
-    "encoding": "UTF-8",
-}
-
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": "",
-    "encoding": "UTF-8",
-}
-
-
 def star_tables(star: Star) -> dict[str, DataFrame]:
     return {
         "dim_category": star.dim_category,
@@ -117,18 +90,6 @@ def star_reconcile(raw: DataFrame, star: Star) -> DataFrame:
     return union.agg(*[F.max(c).alias(c) for c in cols])
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
-
-
-def read_csv_as(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    """Read a CSV folder as strings and cast each column back to `like`'s
-    type."""
-    text = StructType([StructField(f.name, StringType(), True) for f in like.schema.fields])
-    raw = spark.read.schema(text).options(**CSV_READ_OPTIONS).csv(path)
-    return raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
-
-
 class RoundTripError(AssertionError):
     """Raised when a CSV read-back differs from what was written."""
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pathlib import Path
 
 _ROOT = Path(__file__).resolve().parent
-_FOLDERS = ("operators/sql", "plans/sql", "streaming/sql")
+_FOLDERS = ("sources/sql", "operators/sql", "plans/sql", "streaming/sql")
 
 
 def all_reference_sql() -> dict[str, str]:
