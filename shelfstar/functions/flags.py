@@ -16,11 +16,10 @@ def empty_names() -> Column:
 def names_where(pairs: Iterable[tuple[str, Column]]) -> Column:
     """Array of the names whose condition is true (null counts as false), in
     the given order."""
-    parts = [
-        F.when(F.coalesce(cond, F.lit(False)), F.array(F.lit(name))).otherwise(empty_names())
-        for name, cond in pairs
-    ]
-    return F.concat(*parts) if parts else empty_names()
+    empty = empty_names()
+    no = F.lit(False)
+    parts = [F.when(F.coalesce(cond, no), F.array(F.lit(name))).otherwise(empty) for name, cond in pairs]
+    return F.concat(*parts) if parts else empty
 
 
 def count_true(conds: Iterable[Column]) -> Column:

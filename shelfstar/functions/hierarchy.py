@@ -12,13 +12,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfstar.functions.flags import count_true
-from shelfstar.functions.text import UNICODE_SPACE_CLASS, strip_unicode
+from shelfstar.functions.text import UNICODE_SPACE_CHARS, UNICODE_SPACE_CLASS, strip_unicode
 
 # The category separator and the number of level columns the warehouse holds.
 SEPARATOR = "|"
 MAX_LEVELS = 7
 
-_SPLIT_PATTERN = "[" + SEPARATOR + "]"
 
 
 def level_names(levels: int = MAX_LEVELS) -> list[str]:
@@ -26,24 +25,22 @@ def level_names(levels: int = MAX_LEVELS) -> list[str]:
 
 
 def normalised_path(category: Column) -> Column:
-    """The category as clean segments joined by single separators, built with
-    regular expressions only (so it stays in generated code): white space
-    next to a separator and at the ends is removed, runs of separators
-    collapse, and separators at the ends are dropped. Equal to splitting at
-    every separator, stripping each piece and dropping empty pieces. Null
-    counts as empty and gives the empty string."""
-    text = F.coalesce(category, F.lit(""))
-    text = F.regexp_replace(text, f"[{UNICODE_SPACE_CLASS}]*[{SEPARATOR}][{UNICODE_SPACE_CLASS}]*", SEPARATOR)
-    text = strip_unicode(text)
-    text = F.regexp_replace(text, f"[{SEPARATOR}]+", SEPARATOR)
-    return F.regexp_replace(text, f"^[{SEPARATOR}]|[{SEPARATOR}]$", "")
+    """The category as clean segments joined by single separators, using one
+    regular expression and one character-set trim (both stay in generated
+    code): every run of separators together with the white space around it
+    becomes one separator, then separators and white space are trimmed from
+    both ends. Equal to splitting at every separator, stripping each piece
+    and dropping empty pieces. Null counts as empty and gives ''."""
+    runs = f"[{UNICODE_SPACE_CLASS}]*(?:[{SEPARATOR}][{UNICODE_SPACE_CLASS}]*)+"
+    text = F.regexp_replace(F.coalesce(category, F.lit("")), runs, SEPARATOR)
+    return F.trim(text, F.lit(UNICODE_SPACE_CHARS + SEPARATOR))
 
 
 def path_segments(path_col: Column) -> Column:
-    """Segments of a normalised path (an empty array for the empty path)."""
-    return F.when(path_col == F.lit(""), F.array().cast("array<string>")).otherwise(
-        F.split(path_col, _SPLIT_PATTERN)
-    )
+    """Segments of a normalised path (an empty array for the empty path).
+    An escaped one-character pattern takes Java's non-regex split path, and
+    the path is read once."""
+    return F.array_remove(F.split(path_col, "\\" + SEPARATOR), "")
 
 
 def segments(category: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql.types import DecimalType
 
 from shelfstar.functions.text import (
     DIGITS_PATTERN,
-    NUMBER_PATTERN,
+    NUMBER_CAPTURE,
     remove_chars,
     strip_unicode,
 )
@@ -50,7 +50,8 @@ def parse_number_text(c: Column, strip_chars: str = "") -> Parsed:
     number gives null and `failed = true`.
     """
     text = strip_unicode(remove_chars(c, strip_chars))
-    value = F.when(text.rlike(NUMBER_PATTERN), text.try_cast(WIDE_DECIMAL))
+    number = F.regexp_extract(text, NUMBER_CAPTURE, 1)
+    value = F.nullif(number, F.lit("")).try_cast(WIDE_DECIMAL)
     failed = c.isNotNull() & value.isNull()
     return Parsed(value, failed)
 

@@ -22,9 +22,9 @@ UNICODE_SPACE_CHARS = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A plain decimal number: optional minus, digits, at most one decimal point,
-# at least one digit.
-NUMBER_PATTERN = r"^-?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# A plain decimal number - optional minus, digits, at most one decimal point,
+# at least one digit - captured whole as group 1.
+NUMBER_CAPTURE = r"^(-?(?:[0-9]+\.?[0-9]*|\.[0-9]+))$"
 
 # ASCII digits only, as in a count of ratings.
 DIGITS_PATTERN = r"^[0-9]+$"
@@ -42,8 +42,8 @@ def is_blank(c: Column) -> Column:
 
 
 def remove_chars(c: Column, chars: str) -> Column:
-    """Delete every occurrence of each character in `chars`."""
+    """Delete every occurrence of each character in `chars` (a character
+    mapping, no regular expression)."""
     if not chars:
         return c
-    escaped = "".join("\\" + ch if ch in r"\^]-[" else ch for ch in chars)
-    return F.regexp_replace(c, f"[{escaped}]", "")
+    return F.translate(c, chars, "")

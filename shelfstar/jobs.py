@@ -98,7 +98,12 @@ def repair_numerics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _segments(spark: SparkSession, base_dir: str) -> DataFrame:
-    return listings(spark, base_dir).select("feed_row", H.segments(F.col("category")).alias("segs"))
+    path = H.normalised_path(F.col("category"))
+    return (
+        listings(spark, base_dir)
+        .select("feed_row", path.alias("path"))
+        .withColumn("segs", H.path_segments(F.col("path")))
+    )
 
 
 def category_split(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -126,7 +131,7 @@ def category_path(spark: SparkSession, base_dir: str) -> DataFrame:
     segs = F.col("segs")
     return _segments(spark, base_dir).select(
         "feed_row",
-        H.path(segs).alias("category_path"),
+        F.col("path").alias("category_path"),
         H.leaf(segs).alias("cat_leaf"),
         H.depth(segs).cast("int").alias("cat_depth"),
     )

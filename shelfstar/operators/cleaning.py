@@ -27,8 +27,9 @@ class ParseError(ValueError):
 
 
 def parse_listings(raw: DataFrame, rating_fill: float | int = 0) -> DataFrame:
-    """Add parsed measures, parse-failure flags and the category segments to
-    the raw feed (after missing-value tokens were nulled)."""
+    """Add parsed measures, parse-failure flags, the normalised category path
+    and its segments to the raw feed (after missing-value tokens were
+    nulled). The path is computed once and the segments are split from it."""
     sell = parse_price(F.col("discounted_price"))
     lst = parse_price(F.col("actual_price"))
     disc = parse_discount(F.col("discount_percentage"))
@@ -44,8 +45,9 @@ def parse_listings(raw: DataFrame, rating_fill: float | int = 0) -> DataFrame:
             "rating_num": parse_rating(F.col("rating"), rating_fill),
             "rating_count_num": count.value,
             "rating_count_failed": count.failed,
-            "segments": H.segments(F.col("category")),
         }
+    ).withColumn("category_path", H.normalised_path(F.col("category"))).withColumn(
+        "segments", H.path_segments(F.col("category_path"))
     )
 
 

@@ -69,7 +69,7 @@ def dedup_products(parsed: DataFrame) -> DataFrame:
         "product_id",
         "feed_row",
         "product_name",
-        H.path(F.col("segments")).alias("category_path"),
+        "category_path",
         F.col("discounted_price_num").alias("discounted_price"),
         F.col("actual_price_num").alias("actual_price"),
         F.col("rating_num").alias("rating"),

@@ -76,7 +76,7 @@ def multi_category_products(raw: DataFrame) -> DataFrame:
     path list is bounded by the catalogue's number of paths."""
     pairs = (
         raw.where(~is_blank(F.col("product_id")))
-        .select("product_id", H.path(H.segments(F.col("category"))).alias("path"))
+        .select("product_id", H.normalised_path(F.col("category")).alias("path"))
         .groupBy("product_id", "path")
         .agg(F.count(F.lit(1)).alias("n"))
     )

@@ -96,7 +96,7 @@ def gate_rules() -> list[tuple[str, Column]]:
     for k in range(1, H.MAX_LEVELS):
         level_parent = level_parent | (lv[k].isNotNull() & lv[k - 1].isNull())
     depth = H.depth(segs)
-    path = H.path(segs)
+    path = F.col("category_path")
     return [
         ("price_order", ~_true(sell <= lst)),
         ("rating_range", ~_true(rating.between(0, 5))),
