@@ -156,17 +156,21 @@ def quality_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return S.quarantine_table(listings(spark, base_dir)).select(
-        "feed_row", "product_id", "ingestion_date", "broken"
-    )
+    """Write the rejected rows with all raw columns and the rules they broke,
+    and return their identifying columns."""
+    out = run_folder(spark, "quarantine")
+    S.quarantine_table(listings(spark, base_dir)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select("feed_row", "product_id", "ingestion_date", "broken")
 
 
 def check_price_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.check_price_order(parsed_listings(spark, base_dir))
+    """Violation count, reported without stopping the run."""
+    return Q.check_price_order(parsed_listings(spark, base_dir), fail=False)
 
 
 def check_rating_range(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.check_rating_range(parsed_listings(spark, base_dir))
+    """Violation count, reported without stopping the run."""
+    return Q.check_rating_range(parsed_listings(spark, base_dir), fail=False)
 
 
 def check_level_parent(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,7 +186,8 @@ def check_path_depth(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_unique_product(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Q.check_unique_product(table(spark, base_dir, "wh_product"))
+    """Repeated ids, reported without stopping the run."""
+    return Q.check_unique_product(table(spark, base_dir, "wh_product"), fail=False)
 
 
 def check_keys(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -205,11 +210,9 @@ def check_type_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dedup_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _dedup_products(parsed_listings(spark, base_dir))
-
-
-def dedup_products_checked(spark: SparkSession, base_dir: str) -> DataFrame:
-    return assert_unique(dedup_products(spark, base_dir))
+    """One row per product id, checked: the run fails if an id remains
+    twice."""
+    return assert_unique(_dedup_products(parsed_listings(spark, base_dir)))
 
 
 def _star(spark: SparkSession, base_dir: str, work: str | None = None) -> S.Star:
@@ -438,7 +441,7 @@ def table_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     from shelfstar.plans.export import table_summary as summary
 
     star, _ = _materialized_star(spark, base_dir, "summary")
-    return summary(star, show=False)
+    return summary(star, show=True)
 
 
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -78,10 +78,6 @@ def quarantined(flagged: DataFrame) -> DataFrame:
     return fenced.where(F.size("broken") > 0)
 
 
-def survivors(flagged: DataFrame) -> DataFrame:
-    return flagged.where(F.size("broken") == 0)
-
-
 def gate_rules() -> list[tuple[str, Column]]:
     """The pre-dedup gate's five rules over `parse_listings` output: price
     order (a missing side fails), rating range, level parent, stored depth and
@@ -129,7 +125,7 @@ def quality_gate(parsed: DataFrame, fail: bool = True) -> DataFrame:
     return enforce_gate(counts) if fail else counts
 
 
-def check_price_order(parsed: DataFrame, fail: bool = False) -> DataFrame:
+def check_price_order(parsed: DataFrame, fail: bool = True) -> DataFrame:
     sell, lst = F.col("discounted_price_num"), F.col("actual_price_num")
     out = parsed.agg(F.count_if(~_true(sell <= lst)).alias("violations")).select(
         F.lit("price_order").alias("check_name"), "violations"
@@ -137,7 +133,7 @@ def check_price_order(parsed: DataFrame, fail: bool = False) -> DataFrame:
     return _maybe_fail(out, fail, "violations", "price_order")
 
 
-def check_rating_range(parsed: DataFrame, fail: bool = False) -> DataFrame:
+def check_rating_range(parsed: DataFrame, fail: bool = True) -> DataFrame:
     rating = F.col("rating_num")
     out = parsed.agg(F.count_if(~_true(rating.between(0, 5))).alias("violations")).select(
         F.lit("rating_range").alias("check_name"), "violations"
@@ -202,7 +198,7 @@ def repeated_keys(df: DataFrame, key: list[str] | tuple[str, ...]) -> DataFrame:
     )
 
 
-def check_unique_product(product: DataFrame, fail: bool = False) -> DataFrame:
+def check_unique_product(product: DataFrame, fail: bool = True) -> DataFrame:
     out = repeated_keys(product, ["product_id"])
     if fail and out.limit(1).count():
         raise QualityError("product_id repeats in the product dimension")

@@ -92,3 +92,14 @@ def test_type_bounds_count_code_points(spark):
     assert got[("wh_product", "product_id")] == 1
     assert got[("wh_product", "cat_leaf")] == 1
     assert len(got) == 12
+
+
+def test_row_checks_fail_by_default_and_report_on_request(spark):
+    rows = [listing(1), listing(2, discounted_price="₹300", actual_price="₹200"), listing(3, rating="5.5")]
+    parsed = parse_listings(listings_df(spark, rows))
+    with pytest.raises(Q.QualityError, match="price_order"):
+        Q.check_price_order(parsed)
+    with pytest.raises(Q.QualityError, match="rating_range"):
+        Q.check_rating_range(parsed)
+    assert Q.check_price_order(parsed, fail=False).first().violations == 1
+    assert Q.check_rating_range(parsed, fail=False).first().violations == 1
