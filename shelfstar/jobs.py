@@ -537,3 +537,27 @@ def csv_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_folder(spark, "csv-feed")
     write_csv(spark.read.parquet(_path(base_dir, "listings")), out)
     return read_listings_csv(spark, out)
+
+
+def snapshot_repair(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rewrite every snapshot date that was loaded more than once without its
+    exact repeats (only those dates' partitions are written) and report rows
+    before and after per rewritten date."""
+    from shelfstar.operators.history import rewrite_without_repeats, snapshot_double_loads as doubles
+
+    snapshot = table(spark, base_dir, "wh_snapshot")
+    report = doubles(snapshot).where(F.col("repeated_rows") > 0)
+    # One row per affected snapshot date: a short list.
+    dates = [r.ingestion_date for r in report.select("ingestion_date").collect()]
+    out = run_folder(spark, "snapshot-repair")
+    rewrite_without_repeats(snapshot, dates, out)
+    if not dates:
+        return report.select(
+            "ingestion_date",
+            F.col("fact_rows").alias("rows_before"),
+            F.col("distinct_rows").alias("rows_after"),
+        )
+    written = spark.read.parquet(out).groupBy("ingestion_date").agg(F.count(F.lit(1)).alias("rows_after"))
+    return report.select("ingestion_date", F.col("fact_rows").alias("rows_before")).join(
+        written, "ingestion_date"
+    ).select("ingestion_date", "rows_before", "rows_after")
