@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfstar.functions.flags import count_true
-from shelfstar.functions.text import UNICODE_SPACE_CHARS, UNICODE_SPACE_CLASS, strip_unicode
+from shelfstar.functions.text import UNICODE_SPACE_CHARS, UNICODE_SPACE_CLASS
 
 # The category separator and the number of level columns the warehouse holds.
 SEPARATOR = "|"

@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfstar.functions import hierarchy as H
 from shelfstar.operators.quality import QualityError
 
 

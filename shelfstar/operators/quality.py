@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from shelfstar.functions import hierarchy as H
 from shelfstar.functions.flags import names_where
 from shelfstar.functions.text import is_blank
-from shelfstar.sources import schemas
 
 DISCOUNT_WIDTH_LIMIT = 1000
 

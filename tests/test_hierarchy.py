@@ -23,7 +23,7 @@ def paths(spark, categories):
     return out.collect()
 
 
-def reference_split(text):
+def brute_force_split(text):
     """Brute-force statement of the rule: split at every pipe, strip each
     piece of Unicode white space, drop empty pieces."""
     return [p.strip() for p in (text or "").split("|") if p.strip()]
@@ -55,8 +55,8 @@ def test_matches_brute_force_split_on_odd_text(spark):
     ]
     got = paths(spark, cats)
     for r, c in zip(got, cats):
-        assert r.segs == reference_split(c)
-        assert r.path == "|".join(reference_split(c))
+        assert r.segs == brute_force_split(c)
+        assert r.path == "|".join(brute_force_split(c))
 
 
 def test_levels_pad_and_too_deep_keeps_leaf(spark):
