@@ -34,7 +34,10 @@ def conform(df: DataFrame, table: str) -> DataFrame:
 
 def _row_rules(table: str) -> list[tuple[str, Column]]:
     rules = []
-    key_cols = sorted({c for key in schemas.KEYS[table] for c in key})
+    # The first declared key is the primary key; later ones are unique keys,
+    # whose nulls are covered by NOT NULL.
+    keys = schemas.KEYS[table]
+    key_cols = list(keys[0]) if keys else []
     for c in key_cols:
         rules.append((f"null_key:{c}", F.col(c).isNull()))
     for c in schemas.NOT_NULL[table]:

@@ -103,3 +103,50 @@ def test_row_checks_fail_by_default_and_report_on_request(spark):
         Q.check_rating_range(parsed)
     assert Q.check_price_order(parsed, fail=False).first().violations == 1
     assert Q.check_rating_range(parsed, fail=False).first().violations == 1
+
+
+def test_warehouse_load_rejects_with_reasons(spark):
+    import tempfile
+
+    from shelfstar.plans.warehouse_load import load
+
+    cat = _category(
+        spark,
+        [
+            (1, "A|B", "B", 2, "A", "B"),
+            (1, "A|C", "C", 2, "A", "C"),
+            (2, "A|D", "D", 2, "A", "D"),
+            (2, "A|D", "D", 2, "A", "D"),
+            (3, None, None, 0),
+            (4, "A|E", "E" * 256, 2, "A", "E"),
+        ],
+    )
+    prod = spark.createDataFrame(
+        [("P1", "one", None, None, "B"), ("P2", None, None, None, "D"), ("P" * 51, "long", None, None, "D")],
+        "product_id string, product_name string, img_link string, product_link string, cat_leaf string",
+    )
+    bridge = spark.createDataFrame([("P1", 2), ("P1", 2), ("P1", 1), ("P9", 2)], "product_id string, category_key int")
+    from decimal import Decimal
+    import datetime as dt
+
+    fact = spark.createDataFrame(
+        [("P1", 2, Decimal("1"), Decimal("2"), Decimal("5"), Decimal("4"), 1, dt.date(2026, 10, 25))] * 2
+        + [("P1", None, None, None, Decimal("5"), Decimal("4"), 1, dt.date(2026, 10, 25))],
+        "product_id string, category_key int, discounted_price decimal(10,2), actual_price decimal(10,2), "
+        "discount_percentage decimal(5,2), rating decimal(5,2), rating_count int, ingestion_date date",
+    )
+    out = tempfile.mkdtemp(prefix="load-")
+    report = {r.table_name: (r.rows_in, r.rows_loaded, r.rows_rejected) for r in load(
+        {"wh_category": cat, "wh_product": prod, "wh_bridge": bridge, "wh_snapshot": fact}, out
+    ).collect()}
+    assert report == {
+        "dim_category": (6, 1, 4),
+        "dim_product": (3, 1, 2),
+        "bridge_product_category": (4, 1, 2),
+        "fact_product_snapshot": (3, 2, 1),
+    }
+    reasons = {tuple(r.reasons) for r in spark.read.parquet(f"{out}/dim_category_rejected").collect()}
+    assert ("duplicate_key:category_key",) in reasons
+    assert ("not_null:category_path",) in reasons
+    assert ("too_long:cat_leaf",) in reasons
+    assert spark.sql("SELECT count(*) AS n FROM dim_category").first().n == 1
