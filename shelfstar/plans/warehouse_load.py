@@ -12,8 +12,10 @@ rejected rows are written with their reasons.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shelfstar.functions.flags import names_where
 from shelfstar.sources import schemas
@@ -103,10 +105,33 @@ def _check_references(df: DataFrame, table: str, loaded: dict[str, DataFrame]) -
     return df
 
 
+def read_loaded(spark, path: str, table: str) -> DataFrame:
+    """The loaded rows of one table written by `load`, in DDL columns (empty
+    when every row was rejected)."""
+    schema = schemas.DDL_SCHEMAS[table]
+    try:
+        rows = spark.read.parquet(f"{path}/outcome=loaded")
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+    return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
+def read_rejected(spark, path: str, table: str) -> DataFrame:
+    """The rejected rows of one table written by `load`, with `reasons`
+    (empty when every row was loaded)."""
+    try:
+        return spark.read.parquet(f"{path}/outcome=rejected")
+    except AnalysisException:
+        fields = list(schemas.DDL_SCHEMAS[table].fields)
+        schema = StructType(fields + [StructField("reasons", ArrayType(StringType()), True)])
+        return spark.createDataFrame([], schema)
+
+
 def load(sources: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Conform, validate and write the four tables under `out_dir` (loaded
-    rows to `<table>`, rejects to `<table>_rejected`), register the loaded
-    tables as temporary views by their DDL names, and report rows in,
+    """Conform, validate and write the four tables under `out_dir` (one
+    folder per DDL table, partitioned into `outcome=loaded` and
+    `outcome=rejected` rows, the latter with their reasons), register the
+    loaded tables as temporary views by their DDL names, and report rows in,
     loaded and rejected per table."""
     spark = next(iter(sources.values())).sparkSession
     loaded: dict[str, DataFrame] = {}
@@ -115,13 +140,13 @@ def load(sources: dict[str, DataFrame], out_dir: str) -> DataFrame:
         raw = sources[source]
         checked = validate(conform(raw, table), table)
         checked = _check_references(checked, table, loaded)
+        # One write per table: loaded and rejected rows land in two
+        # partitions of the same folder, so the largest table is written once.
         path = f"{out_dir}/{table}"
-        checked.write.mode("overwrite").parquet(path + "_checked")
-        checked = spark.read.parquet(path + "_checked")
-        good = checked.where(F.size("reasons") == 0).drop("reasons")
-        good.write.mode("overwrite").parquet(path)
-        checked.where(F.size("reasons") > 0).write.mode("overwrite").parquet(path + "_rejected")
-        loaded[table] = spark.read.parquet(path)
+        outcome = F.when(F.size("reasons") == 0, F.lit("loaded")).otherwise(F.lit("rejected"))
+        checked.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+        checked = spark.read.parquet(path).drop("outcome")
+        loaded[table] = read_loaded(spark, path, table)
         loaded[table].createOrReplaceTempView(table)
         # Input rows and checked rows meet in one aggregate: no join needed.
         tagged = raw.select(F.lit(1).alias("_in"), F.lit(None).cast("int").alias("_ok")).unionByName(

@@ -145,8 +145,16 @@ def test_warehouse_load_rejects_with_reasons(spark):
         "bridge_product_category": (4, 1, 2),
         "fact_product_snapshot": (3, 2, 1),
     }
-    reasons = {tuple(r.reasons) for r in spark.read.parquet(f"{out}/dim_category_rejected").collect()}
+    from shelfstar.plans.warehouse_load import read_rejected
+
+    reasons = {tuple(r.reasons) for r in read_rejected(spark, f"{out}/dim_category", "dim_category").collect()}
     assert ("duplicate_key:category_key",) in reasons
     assert ("not_null:category_path",) in reasons
     assert ("too_long:cat_leaf",) in reasons
     assert spark.sql("SELECT count(*) AS n FROM dim_category").first().n == 1
+    everything_rejected = load(
+        {"wh_category": cat.where("category_key = 3"), "wh_product": prod, "wh_bridge": bridge, "wh_snapshot": fact},
+        tempfile.mkdtemp(prefix="load-"),
+    )
+    counts = {r.table_name: r.rows_loaded for r in everything_rejected.collect()}
+    assert counts["dim_category"] == 0 and counts["bridge_product_category"] == 0
