@@ -8,6 +8,8 @@ decimal; `avg` of an integer is a double. These helpers avoid both.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -17,6 +19,15 @@ from pyspark.sql.types import DecimalType
 _INT_SUM = DecimalType(20, 0)
 
 
+def threshold(value: float | int) -> Column:
+    """A comparison constant for decimal columns: a float becomes an exact
+    decimal literal, so the comparison stays decimal (and reaches Parquet
+    filters) instead of casting the column to double."""
+    if isinstance(value, float):
+        return F.lit(Decimal(repr(value)))
+    return F.lit(value)
+
+
 def exact_mean(c: Column, places: int = 2, integral: bool = False) -> Column:
     """Mean of the non-null values of `c`, rounded half up to `places`.
 

@@ -43,9 +43,9 @@ def platform_measures() -> list[Column]:
         _mean("discount_percentage").alias("platform_avg_discount"),
         F.sum("rating_count").cast("bigint").alias("total_reviews"),
         _mean("discounted_price").alias("avg_selling_price"),
-        X.share_pct(F.col("rating") >= 4.0).alias("pct_high_rated"),
-        X.share_pct(F.col("discount_percentage") > 50).alias("pct_high_discount"),
-        X.share_pct(F.col("rating_count") > 1000).alias("pct_popular"),
+        X.share_pct(F.col("rating") >= X.threshold(4.0)).alias("pct_high_rated"),
+        X.share_pct(F.col("discount_percentage") > X.threshold(50)).alias("pct_high_discount"),
+        X.share_pct(F.col("rating_count") > X.threshold(1000)).alias("pct_popular"),
     ]
 
 
@@ -134,9 +134,9 @@ def best_deals(
     """Well-rated, heavily discounted products by value score (rating x
     reviews / price). The filters reach the fact scan before any join."""
     picked = facts.where(
-        (F.col("rating") >= min_rating)
-        & (F.col("rating_count") >= min_reviews)
-        & (F.col("discount_percentage") > min_discount)
+        (F.col("rating") >= X.threshold(min_rating))
+        & (F.col("rating_count") >= X.threshold(min_reviews))
+        & (F.col("discount_percentage") > X.threshold(min_discount))
     )
     joined = with_category(with_product(picked, product), category)
     return (
@@ -173,9 +173,9 @@ def hidden_gems(
 ) -> DataFrame:
     """Cheap, excellent, well-reviewed products by value index."""
     picked = facts.where(
-        (F.col("rating") >= min_rating)
-        & (F.col("rating_count") >= min_reviews)
-        & (F.col("discounted_price") <= max_price)
+        (F.col("rating") >= X.threshold(min_rating))
+        & (F.col("rating_count") >= X.threshold(min_reviews))
+        & (F.col("discounted_price") <= X.threshold(max_price))
     )
     joined = with_category(with_product(picked, product), category)
     return (
@@ -286,7 +286,7 @@ def high_quality_categories(
         .groupBy(F.col("cat_leaf").alias("category"))
         .agg(
             F.count(F.lit(1)).alias("total_products"),
-            F.count_if(F.col("rating") >= excellent).alias("high_rated_products"),
+            F.count_if(F.col("rating") >= X.threshold(excellent)).alias("high_rated_products"),
             _mean("rating").alias("avg_rating"),
             _mean("discount_percentage").alias("avg_discount"),
             _mean("rating_count", integral=True).alias("avg_reviews"),
@@ -394,9 +394,9 @@ def kpi_cube(facts: DataFrame, category: DataFrame) -> DataFrame:
             F.sum("discounted_price").alias("price_sum"),
             F.count("discounted_price").alias("price_n"),
             F.sum("rating_count").alias("reviews"),
-            F.count_if(F.col("rating") >= 4.0).alias("high_rated"),
-            F.count_if(F.col("discount_percentage") > 50).alias("high_discount"),
-            F.count_if(F.col("rating_count") > 1000).alias("popular"),
+            F.count_if(F.col("rating") >= X.threshold(4.0)).alias("high_rated"),
+            F.count_if(F.col("discount_percentage") > X.threshold(50)).alias("high_discount"),
+            F.count_if(F.col("rating_count") > X.threshold(1000)).alias("popular"),
         )
     )
 
@@ -435,9 +435,9 @@ def best_deals_per_category(
     k` is planned with a partial per-task limit before the shuffle, so a
     large leaf never moves whole."""
     picked = facts.where(
-        (F.col("rating") >= min_rating)
-        & (F.col("rating_count") >= min_reviews)
-        & (F.col("discount_percentage") > min_discount)
+        (F.col("rating") >= X.threshold(min_rating))
+        & (F.col("rating_count") >= X.threshold(min_reviews))
+        & (F.col("discount_percentage") > X.threshold(min_discount))
     )
     scored = _scored(with_category(picked, category), "value_score")
     w = Window.partitionBy("cat_leaf").orderBy(

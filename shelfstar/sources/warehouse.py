@@ -22,8 +22,11 @@ def latest_date(df: DataFrame, column: str = "ingestion_date") -> dt.date | None
 
 
 def latest_snapshot(snapshot: DataFrame, column: str = "ingestion_date") -> DataFrame:
-    """Fact rows of the table's latest snapshot date, repeated rows kept."""
-    newest = latest_date(snapshot, column)
-    if newest is None:
-        return snapshot.where(F.lit(False))
-    return snapshot.where(F.col(column) == F.lit(newest))
+    """Fact rows of the table's latest snapshot date, repeated rows kept.
+
+    The latest date is a scalar subquery inside the same plan: nothing runs
+    until the query does, Spark evaluates the subquery first and the
+    resulting equality reaches the Parquet scan (and prunes date partitions
+    of a partitioned fact)."""
+    newest = snapshot.agg(F.max(column)).scalar()
+    return snapshot.where(F.col(column) == newest)

@@ -45,10 +45,17 @@ def test_filters_and_columns_reach_the_fact_scan(spark, sf_small):
         plan = _plan(jobs.best_deals(spark, sf_small))
     finally:
         spark.conf.set("spark.sql.maxMetadataStringLength", previous)
-    scan = next(line for line in plan.split("\n") if "wh_snapshot" in line and "FileScan" in line)
-    for pushed in ("GreaterThanOrEqual(rating", "GreaterThanOrEqual(rating_count", "GreaterThan(discount_percentage", "EqualTo(ingestion_date"):
-        assert pushed in scan, scan
-    assert "product_name" not in scan.split("ReadSchema")[1]
+    scans = [line for line in plan.split("\n") if "FileScan" in line and "wh_snapshot" in line and "rating_count" in line]
+    assert scans
+    for scan in scans:
+        for pushed in (
+            "GreaterThanOrEqual(rating,",
+            "GreaterThanOrEqual(rating_count,",
+            "GreaterThan(discount_percentage,",
+            "EqualTo(ingestion_date,",
+        ):
+            assert pushed in scan, scan
+        assert "product_name" not in scan.split("ReadSchema")[1]
 
 
 def test_dedup_limits_rows_before_the_shuffle(spark, sf_small):
