@@ -29,22 +29,27 @@ def _path(base_dir: str, table: str) -> str:
 
 
 def listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw feed with its declared schema and missing-value tokens nulled."""
     return read_listings(spark, _path(base_dir, "listings"))
 
 
 def parsed_listings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw feed with every parsed field added."""
     return C.parse_listings(listings(spark, base_dir))
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """One input table by name."""
     return read_table(spark, _path(base_dir, name))
 
 
 def warehouse_tables(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The four warehouse tables by name."""
     return {n: table(spark, base_dir, n) for n in ("wh_category", "wh_product", "wh_bridge", "wh_snapshot")}
 
 
 def latest_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse fact rows of the latest snapshot date."""
     return latest_snapshot(table(spark, base_dir, "wh_snapshot"))
 
 
@@ -57,22 +62,27 @@ def raw_listing_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_prices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Selling and list prices parsed into exact decimals, with a parse-failure flag."""
     return C.clean_prices(parsed_listings(spark, base_dir))
 
 
 def clean_discount(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Discount percentage parsed on the 0-100 scale, with a parse-failure flag."""
     return C.clean_discount(parsed_listings(spark, base_dir))
 
 
 def clean_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating parsed exactly; junk or missing ratings become 0."""
     return C.clean_rating(parsed_listings(spark, base_dir))
 
 
 def clean_rating_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of ratings parsed; missing or empty counts become 0."""
     return C.clean_rating_count(parsed_listings(spark, base_dir))
 
 
 def drop_missing_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Feed rows that have both a product id and a product name."""
     return C.drop_missing_ids(listings(spark, base_dir)).drop("about_product").select(
         "feed_row",
         "product_id",
@@ -91,6 +101,7 @@ def drop_missing_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repair_numerics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impossible prices, discounts and ratings corrected, with the repaired fields listed."""
     return C.repair_numerics(parsed_listings(spark, base_dir))
 
 
@@ -107,10 +118,12 @@ def _segments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each row's category split into clean, ordered segments."""
     return _segments(spark, base_dir).select("feed_row", F.col("segs").alias("segments"))
 
 
 def category_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each row's first seven category levels, null-padded, and a too-deep flag."""
     segs = F.col("segs")
     return _segments(spark, base_dir).select(
         "feed_row", *H.levels(segs), H.too_deep(segs).alias("too_deep")
@@ -118,16 +131,19 @@ def category_levels(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_leaf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each row's leaf category (last segment)."""
     return _segments(spark, base_dir).select("feed_row", H.leaf(F.col("segs")).alias("cat_leaf"))
 
 
 def category_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each row's number of category levels."""
     return _segments(spark, base_dir).select(
         "feed_row", H.depth(F.col("segs")).cast("int").alias("cat_depth")
     )
 
 
 def category_path(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each row's normalised category path with leaf and depth."""
     segs = F.col("segs")
     return _segments(spark, base_dir).select(
         "feed_row",
@@ -138,6 +154,7 @@ def category_path(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_path_repeat_leaf(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Path and depth as the published warehouse stored them, leaf counted twice."""
     segs = F.col("segs")
     return _segments(spark, base_dir).select(
         "feed_row",
@@ -174,14 +191,17 @@ def check_rating_range(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_level_parent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category rows with a level set but its parent missing, per child level."""
     return Q.check_level_parent(table(spark, base_dir, "wh_category"))
 
 
 def check_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category rows whose stored depth differs from the filled level count."""
     return Q.check_depth(table(spark, base_dir, "wh_category"))
 
 
 def check_path_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category rows whose separator count + 1 disagrees with the stored depth."""
     return Q.check_path_depth(table(spark, base_dir, "wh_category"))
 
 
@@ -191,18 +211,22 @@ def check_unique_product(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def check_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated and null values of each declared warehouse key."""
     return Q.check_keys(warehouse_tables(spark, base_dir))
 
 
 def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls in each warehouse column declared NOT NULL."""
     return Q.check_not_null(warehouse_tables(spark, base_dir))
 
 
 def check_foreign_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bridge and fact rows referencing a missing product or category."""
     return Q.check_foreign_keys(warehouse_tables(spark, base_dir))
 
 
 def check_type_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Warehouse text values longer than their declared width."""
     return Q.check_type_bounds(warehouse_tables(spark, base_dir))
 
 
@@ -229,6 +253,7 @@ def star_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def category_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dense category keys in order of the smallest product id on each path."""
     from shelfstar.operators.modeling import category_keys as keys_of
 
     kept = S.kept_products(listings(spark, base_dir), on_error="quarantine")
@@ -237,18 +262,22 @@ def category_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def build_dim_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The category dimension of a star built from the feed."""
     return _star(spark, base_dir).dim_category
 
 
 def build_dim_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product dimension of a star built from the feed."""
     return _star(spark, base_dir).dim_product
 
 
 def build_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each deduplicated product's category key."""
     return _star(spark, base_dir).bridge
 
 
 def build_fact_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The dated fact snapshot of a star built from the feed."""
     return _star(spark, base_dir).fact
 
 
@@ -264,86 +293,107 @@ def _prod(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def platform_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue-wide indicators of the latest warehouse snapshot."""
     return A.platform_overview(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def best_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best-rated leaf categories with at least five products."""
     return A.best_categories(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def weak_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Worst-rated leaf categories with at least five products."""
     return A.weak_categories(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def best_deals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top well-rated, heavily discounted products by value score."""
     return A.best_deals(latest_facts(spark, base_dir), _prod(spark, base_dir), _cat(spark, base_dir))
 
 
 def hidden_gems(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top cheap, excellent, well-reviewed products by value index."""
     return A.hidden_gems(latest_facts(spark, base_dir), _prod(spark, base_dir), _cat(spark, base_dir))
 
 
 def popular_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Category paths holding the most products according to the bridge."""
     return A.popular_categories(table(spark, base_dir, "wh_bridge"), _cat(spark, base_dir))
 
 
 def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products per leaf and whole-star bucket, first twenty in leaf order."""
     return A.rating_distribution(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def discount_vs_rating(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating, reviews and selling price per discount band."""
     return A.discount_vs_rating(latest_facts(spark, base_dir))
 
 
 def popular_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most-reviewed products of the latest snapshot."""
     return A.popular_products(latest_facts(spark, base_dir), _prod(spark, base_dir))
 
 
 def price_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rating, discount and reviews per price segment."""
     return A.price_segments(latest_facts(spark, base_dir))
 
 
 def rating_by_price_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean rating per price segment, for a bar chart."""
     return A.rating_by_price_segment(latest_facts(spark, base_dir))
 
 
 def high_quality_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leaf categories with the largest share of excellent ratings."""
     return A.high_quality_categories(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def rating_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products per half-star rating bin."""
     return A.rating_histogram(latest_facts(spark, base_dir))
 
 
 def top_categories_by_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Leaf categories with the most reviews."""
     return A.top_categories_by_reviews(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def kpi_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue indicators for every slice of main category, price segment and rating bucket."""
     return A.kpi_cube(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def kpi_by_main_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue indicators per main category."""
     return A.kpi_by_main_category(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def quality_by_depth(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products and mean rating per category depth."""
     return A.quality_by_depth(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def category_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Categories in the dimension versus those used by the latest snapshot."""
     return A.category_coverage(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def best_deals_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The three best deals in every leaf category."""
     return A.best_deals_per_category(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def category_tree_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products and fact rows under every node of the category hierarchy."""
     return A.category_tree_rollup(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile price per leaf (bounded rank error)."""
     return A.approx_price_quantiles(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
@@ -351,18 +401,21 @@ def approx_price_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type, rows, nulls and completeness of each raw feed column."""
     from shelfstar.operators.profiling import profile_columns as profile
 
     return profile(listings(spark, base_dir))
 
 
 def feed_duplicates_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Repeated lines, repeated ids and null ids per delivery day."""
     from shelfstar.operators.profiling import feed_duplicates_report as report
 
     return report(listings(spark, base_dir))
 
 
 def multi_category_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products listed under two or more category paths."""
     from shelfstar.operators.profiling import multi_category_products as multi
 
     return multi(listings(spark, base_dir))
@@ -372,30 +425,35 @@ def multi_category_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every selling-price change between a product's consecutive snapshots."""
     from shelfstar.operators.history import price_changes as changes
 
     return changes(table(spark, base_dir, "wh_snapshot"))
 
 
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products added, dropped and kept between consecutive snapshot dates."""
     from shelfstar.operators.history import snapshot_diff as diff
 
     return diff(table(spark, base_dir, "wh_snapshot"))
 
 
 def weekly_category_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly rows, mean rating and mean discount per main category."""
     from shelfstar.operators.history import weekly_category_trends as trends
 
     return trends(table(spark, base_dir, "wh_snapshot"), _cat(spark, base_dir))
 
 
 def current_product_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's row from its latest snapshot."""
     from shelfstar.operators.history import current_product_state as current
 
     return current(table(spark, base_dir, "wh_snapshot"))
 
 
 def snapshot_double_loads(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, distinct rows, repeats and products per snapshot date."""
     from shelfstar.operators.history import snapshot_double_loads as doubles
 
     return doubles(table(spark, base_dir, "wh_snapshot"))
@@ -405,18 +463,21 @@ def snapshot_double_loads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def price_rating_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlations of rating with discount and price per main category."""
     from shelfstar.operators.statistics import price_rating_correlation as corr
 
     return corr(latest_facts(spark, base_dir), _cat(spark, base_dir))
 
 
 def rating_vs_price_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Least-squares fit of rating on log price and discount."""
     from shelfstar.operators.statistics import rating_vs_price_fit as fit
 
     return fit(latest_facts(spark, base_dir))
 
 
 def approx_distinct_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and approximate distinct products per main category (within 5%)."""
     from shelfstar.operators.statistics import approx_distinct_products as approx
 
     return approx(listings(spark, base_dir))
@@ -431,6 +492,7 @@ def _materialized_star(spark: SparkSession, base_dir: str, name: str) -> tuple[S
 
 
 def star_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of the star built from the feed, which must agree."""
     from shelfstar.plans.export import star_reconcile as reconcile
 
     star, _ = _materialized_star(spark, base_dir, "reconcile")
@@ -438,6 +500,7 @@ def star_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row and column counts of the four star tables (previews printed)."""
     from shelfstar.plans.export import table_summary as summary
 
     star, _ = _materialized_star(spark, base_dir, "summary")
@@ -445,6 +508,7 @@ def table_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four star tables written as headered CSV folders, rows written per table."""
     from shelfstar.plans.export import csv_export as export
 
     star, out = _materialized_star(spark, base_dir, "csv-export")
@@ -455,12 +519,14 @@ def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The warehouse copy conformed and loaded under its constraints; rows in, loaded, rejected."""
     from shelfstar.plans.warehouse_load import load
 
     return load(warehouse_tables(spark, base_dir), run_folder(spark, "warehouse"))
 
 
 def category_key_extend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored category dimension extended with the feed's new paths."""
     from shelfstar.plans.incremental import category_key_extend as extend, flagged_rows
 
     merged = extend(flagged_rows(listings(spark, base_dir)), _cat(spark, base_dir))
@@ -470,6 +536,7 @@ def category_key_extend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def product_dim_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored product dimension merged with the feed's latest attributes."""
     from shelfstar.plans.incremental import product_dim_upsert as upsert, flagged_rows
 
     merged = upsert(flagged_rows(listings(spark, base_dir)), _prod(spark, base_dir))
@@ -505,6 +572,7 @@ def _feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines, late lines and largest delay per scrape day, from the streamed feed."""
     from shelfstar.streaming.feed import read_late_arrivals, start_late_arrivals
 
     out = run_folder(spark, "late-arrivals")
@@ -513,6 +581,7 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_listing_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Running per-delivery-day indicators, from the streamed feed."""
     from shelfstar.streaming.feed import read_daily_kpis, start_daily_kpis
 
     out = run_folder(spark, "daily-kpis")
@@ -521,6 +590,7 @@ def daily_listing_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def listing_stream_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily fact snapshots ingested from the streamed feed, restart-safe."""
     from shelfstar.streaming.feed import read_ingested_fact, start_listing_ingest
 
     out = run_folder(spark, "stream-ingest")
