@@ -120,3 +120,32 @@ def test_csv_round_trip_keeps_odd_text(spark):
     assert sorted(back.collect()) == sorted(product.collect())
     report = {r.table_name: r.rows_written for r in csv_export(star, folder + "/all").collect()}
     assert report["dim_product"] == len(names)
+
+
+def test_product_upsert_twice_changes_nothing(spark, sf_small):
+    from shelfstar.plans.incremental import product_dim_upsert
+
+    rows = flagged_rows(jobs.listings(spark, sf_small))
+    stored = jobs.table(spark, sf_small, "wh_product")
+    once = product_dim_upsert(rows, stored)
+    twice = product_dim_upsert(rows, once.drop("source"))
+    assert sorted(once.collect()) == sorted(twice.collect())
+    assert once.groupBy("product_id").count().where("count > 1").count() == 0
+    feed_ids = {r.product_id for r in rows.where(F.size("broken") == 0).select("product_id").distinct().collect()}
+    assert {r.product_id for r in once.where("source = 'feed'").collect()} == feed_ids
+
+
+def test_snapshot_repair_removes_only_repeats(spark, sf_small):
+    from shelfstar.operators.history import rewrite_without_repeats, snapshot_double_loads
+
+    snapshot = jobs.table(spark, sf_small, "wh_snapshot")
+    report = snapshot_double_loads(snapshot)
+    dates = [r.ingestion_date for r in report.where("repeated_rows > 0").collect()]
+    assert dates
+    out = run_folder(spark, "t-repair")
+    rewrite_without_repeats(snapshot, dates, out)
+    repaired = spark.read.parquet(out)
+    assert sorted(r.ingestion_date for r in repaired.select("ingestion_date").distinct().collect()) == sorted(dates)
+    assert repaired.count() == repaired.distinct().count()
+    expected = snapshot.where(F.col("ingestion_date").isin(*dates)).distinct().count()
+    assert repaired.count() == expected
