@@ -30,6 +30,71 @@ def with_product(facts: DataFrame, product: DataFrame) -> DataFrame:
     return facts.join(product.select("product_id", "product_name"), "product_id", "inner")
 
 
+# A sort field: (column, descending, nulls first).
+SortField = tuple[str, bool, bool]
+
+# Candidate rows taken per requested row before product names are joined.
+CANDIDATES_PER_ROW = 4
+
+
+def _order(spec: list[SortField]) -> list[Column]:
+    out = []
+    for name, desc, nulls_first in spec:
+        c = F.col(name)
+        if desc:
+            out.append(c.desc_nulls_first() if nulls_first else c.desc_nulls_last())
+        else:
+            out.append(c.asc_nulls_first() if nulls_first else c.asc_nulls_last())
+    return out
+
+
+def _compare(a, b, spec: list[SortField]) -> int:
+    """Compare two rows the way Spark sorts them under `spec` (strings in
+    code-point order, which is UTF-8 byte order)."""
+    for name, desc, nulls_first in spec:
+        x, y = a[name], b[name]
+        if x == y:
+            continue
+        if x is None:
+            return -1 if nulls_first else 1
+        if y is None:
+            return 1 if nulls_first else -1
+        c = -1 if x < y else 1
+        return -c if desc else c
+    return 0
+
+
+def top_k_named(
+    rows: DataFrame,
+    product: DataFrame,
+    key: list[SortField],
+    refine: list[SortField],
+    k: int,
+    columns: list[str],
+) -> DataFrame:
+    """Top `k` of `rows` joined to product names, ordered by `key` (columns
+    of `rows`) and then `refine`.
+
+    The product dimension grows with the catalogue, so instead of joining
+    every row to it, the best `CANDIDATES_PER_ROW * k` rows by `key` are taken
+    first (per-task top-k, then a merge; no full shuffle) and only those are
+    broadcast into the product scan. The answer is exact when the k-th joined
+    row sorts strictly before the last candidate by `key`: every row left out
+    sorts at or after that candidate. Otherwise (many rows without a product,
+    or ties across the cut) the full join is used."""
+    limit = CANDIDATES_PER_ROW * k
+    order = _order(key + refine)
+    candidates = rows.orderBy(*_order(key)).limit(limit)
+    picked = with_product(F.broadcast(candidates), product).select(*columns).orderBy(*order).limit(k)
+    last = candidates.orderBy(*_order(key)).select(*[name for name, _, _ in key]).collect()
+    if len(last) < limit:
+        return picked
+    top = picked.select(*[name for name, _, _ in key]).collect()
+    if len(top) == k and _compare(top[-1], last[-1], key) < 0:
+        return picked
+    return with_product(rows, product).select(*columns).orderBy(*order).limit(k)
+
+
 def _mean(name: str, integral: bool = False) -> Column:
     return X.exact_mean_double(F.col(name), 2, integral)
 
@@ -138,27 +203,24 @@ def best_deals(
         & (F.col("rating_count") >= X.threshold(min_reviews))
         & (F.col("discount_percentage") > X.threshold(min_discount))
     )
-    joined = with_category(with_product(picked, product), category)
-    return (
-        _scored(joined, "value_score")
-        .select(
+    scored = _scored(with_category(picked, category), "value_score").withColumnRenamed("cat_leaf", "category")
+    return top_k_named(
+        scored,
+        product,
+        key=[("value_score", True, True), ("product_id", False, False)],
+        refine=[("product_name", False, False), ("category", False, False)],
+        k=k,
+        columns=[
             "product_id",
             "product_name",
-            F.col("cat_leaf").alias("category"),
+            "category",
             "discounted_price",
             "actual_price",
             "discount_percentage",
             "rating",
             "rating_count",
             "value_score",
-        )
-        .orderBy(
-            F.col("value_score").desc_nulls_first(),
-            F.col("product_id").asc_nulls_last(),
-            F.col("product_name").asc_nulls_last(),
-            F.col("category").asc_nulls_last(),
-        )
-        .limit(k)
+        ],
     )
 
 
@@ -177,26 +239,23 @@ def hidden_gems(
         & (F.col("rating_count") >= X.threshold(min_reviews))
         & (F.col("discounted_price") <= X.threshold(max_price))
     )
-    joined = with_category(with_product(picked, product), category)
-    return (
-        _scored(joined, "value_index")
-        .select(
+    scored = _scored(with_category(picked, category), "value_index").withColumnRenamed("cat_leaf", "category")
+    return top_k_named(
+        scored,
+        product,
+        key=[("value_index", True, True), ("product_id", False, False)],
+        refine=[("product_name", False, False), ("category", False, False)],
+        k=k,
+        columns=[
             "product_id",
             "product_name",
-            F.col("cat_leaf").alias("category"),
+            "category",
             "rating",
             "rating_count",
             "discounted_price",
             "discount_percentage",
             "value_index",
-        )
-        .orderBy(
-            F.col("value_index").desc_nulls_first(),
-            F.col("product_id").asc_nulls_last(),
-            F.col("product_name").asc_nulls_last(),
-            F.col("category").asc_nulls_last(),
-        )
-        .limit(k)
+        ],
     )
 
 
@@ -244,15 +303,13 @@ def discount_vs_rating(facts: DataFrame) -> DataFrame:
 def popular_products(facts: DataFrame, product: DataFrame, k: int = 10) -> DataFrame:
     """Most-reviewed products; a missing count sorts first, as the warehouse
     database does."""
-    return (
-        with_product(facts, product)
-        .select("product_id", "product_name", "rating_count", "rating", "discounted_price")
-        .orderBy(
-            F.col("rating_count").desc_nulls_first(),
-            F.col("product_id").asc_nulls_last(),
-            F.col("product_name").asc_nulls_last(),
-        )
-        .limit(k)
+    return top_k_named(
+        facts,
+        product,
+        key=[("rating_count", True, True), ("product_id", False, False)],
+        refine=[("product_name", False, False)],
+        k=k,
+        columns=["product_id", "product_name", "rating_count", "rating", "discounted_price"],
     )
 
 

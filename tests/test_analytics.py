@@ -4,6 +4,8 @@ band boundaries, null ordering and tie-breaks."""
 import datetime as dt
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from shelfstar.functions import metrics as X
 from shelfstar.operators import analytics as A
 from shelfstar.operators.history import snapshot_diff
@@ -164,3 +166,35 @@ def test_sketches_stay_within_their_stated_error(spark, sf_mid):
             target = math.ceil(qv * n)
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1
+
+
+def test_top_k_before_names_falls_back_when_the_cut_is_not_safe(spark):
+    import random
+
+    rng = random.Random(5)
+    rows = []
+    for i in range(400):
+        count = None if i % 97 == 0 else rng.choice([5, 10, 10, 10, 20, 30, 1000])
+        rows.append((f"P{i:04d}", 1, D("10"), D("20"), D("50"), D("4.0"), count, DAY))
+    facts = fact(spark, rows)
+    # Products for most ids, missing for the most-reviewed ones, two rows for some.
+    names = [(f"P{i:04d}", f"n{i % 7}") for i in range(400) if rows[i][6] != 1000]
+    names += [(f"P{i:04d}", "dup") for i in range(0, 400, 50)]
+    prod = spark.createDataFrame(names, "product_id string, product_name string")
+    full = (
+        facts.join(prod, "product_id")
+        .select("product_id", "product_name", "rating_count", "rating", "discounted_price")
+        .orderBy(F.col("rating_count").desc_nulls_first(), "product_id", "product_name")
+        .limit(10)
+    )
+    got = A.popular_products(facts, prod, k=10).collect()
+    assert got == full.collect()
+    for k in (1, 3, 25):
+        exact = (
+            facts.join(prod, "product_id")
+            .select("product_id", "product_name", "rating_count", "rating", "discounted_price")
+            .orderBy(F.col("rating_count").desc_nulls_first(), "product_id", "product_name")
+            .limit(k)
+            .collect()
+        )
+        assert A.popular_products(facts, prod, k=k).collect() == exact
