@@ -15,6 +15,8 @@ deterministic tie-break.
 
 from __future__ import annotations
 
+from functools import cmp_to_key
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,13 +86,22 @@ def top_k_named(
     or ties across the cut) the full join is used."""
     limit = CANDIDATES_PER_ROW * k
     order = _order(key + refine)
+    names = [name for name, _, _ in key]
     candidates = rows.orderBy(*_order(key)).limit(limit)
     picked = with_product(F.broadcast(candidates), product).select(*columns).orderBy(*order).limit(k)
-    last = candidates.orderBy(*_order(key)).select(*[name for name, _, _ in key]).collect()
-    if len(last) < limit:
+    # One small action: the picked rows' keys and the candidates' keys
+    # (at most `limit` rows) for the exactness check.
+    check = (
+        picked.select(F.lit(0).alias("_side"), *names)
+        .unionByName(candidates.select(F.lit(1).alias("_side"), *names))
+        .collect()
+    )
+    top = [r for r in check if r["_side"] == 0]
+    cand = [r for r in check if r["_side"] == 1]
+    if len(cand) < limit:
         return picked
-    top = picked.select(*[name for name, _, _ in key]).collect()
-    if len(top) == k and _compare(top[-1], last[-1], key) < 0:
+    by_key = cmp_to_key(lambda a, b: _compare(a, b, key))
+    if len(top) == k and _compare(max(top, key=by_key), max(cand, key=by_key), key) < 0:
         return picked
     return with_product(rows, product).select(*columns).orderBy(*order).limit(k)
 
