@@ -2,12 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm import exact_dedup, near_dedup, toxicity
+from shelfstar.llm import exact_dedup, near_dedup, packing, token_files, toxicity
 from shelfstar.sources.storage import run_folder
 
+# The end of a document in token files and packed sequences.
+END_ID = 2
+
+
+def tokenizer_file() -> str:
+    """The word-level BPE in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
@@ -38,14 +48,43 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
+    """Trained on the labelled documents but for a held-out quarter of the ids."""
+    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
+    return toxicity.train(docs, labels.where(_remainder("doc_id", 4) != 2), "doc_id", "text", "toxic")
+
+
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """A toxicity score for every document. A quarter of the ids is held out:
     their labels are not used for training, so they measure the scores."""
-    docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
-    model = toxicity.train(docs, labels.where(_remainder("doc_id", 4) != 2), "doc_id", "text", "toxic")
-    return toxicity.scores(docs.select("doc_id", "text"), "text", model).select(
+    docs = _table(spark, base_dir, "documents")
+    return toxicity.scores(docs.select("doc_id", "text"), "text", toxicity_model(spark, base_dir)).select(
         "doc_id",
         F.coalesce(_remainder("doc_id", 4) == 2, F.lit(False)).alias("held_out"),
         "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"),
     )
+
+
+def pack_documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Pieces of `docs` in sequences of up to 4096 tokens, with their ids."""
+    return packing.pack(docs, "doc_id", "text", tokenizer_file(), END_ID, run_folder(spark, "packing"))
+
+
+def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Training sequences of up to 4096 tokens, filled with related documents;
+    one row per piece of a document, with a checksum of its ids."""
+    pieces = pack_documents(spark, _table(spark, base_dir, "documents"))
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def token_files_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document's token ids lie in the binary files of the corpus,
+    with a checksum of the ids that the files hold."""
+    parts = token_files.write_token_files(
+        _table(spark, base_dir, "documents"), "doc_id", "text", tokenizer_file(), END_ID,
+        run_folder(spark, "token-files"),
+    )
+    return token_files.read_token_files(parts)
