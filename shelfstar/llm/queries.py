@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm import exact_dedup, near_dedup, packing, token_files, toxicity
+from shelfstar.llm import exact_dedup, near_dedup, packing, token_files, toxicity, versions
 from shelfstar.sources.storage import run_folder
 
 # The end of a document in token files and packed sequences.
@@ -88,3 +88,10 @@ def token_files_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         run_folder(spark, "token-files"),
     )
     return token_files.read_token_files(parts)
+
+
+def version_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How alike every document is to an edited version of itself and to the
+    next document, from fingerprints of their paragraphs."""
+    found = versions.compare_versions(_table(spark, base_dir, "documents"), "doc_id", "text")
+    return found.withColumn("edited_sha256", F.sha2("edited_text", 256)).drop("edited_text")
