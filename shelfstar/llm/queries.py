@@ -7,11 +7,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm import exact_dedup, near_dedup, packing, token_files, toxicity, versions
+from shelfstar.llm import exact_dedup, near_dedup, packing, token_files, toxicity, url_filter, versions, warc
 from shelfstar.sources.storage import run_folder
 
 # The end of a document in token files and packed sequences.
 END_ID = 2
+# The pages carry no crawl date; archives need one.
+CRAWL_DATE = "2026-12-31T00:00:00Z"
+URL_RULES = [
+    url_filter.Rule("org", "/", "allow"),
+    url_filter.Rule("example.org", "/es/", "block"),
+    url_filter.Rule("example.org", "/en/1", "block"),
+    url_filter.Rule("com", "/fr/", "allow"),
+    url_filter.Rule("com", "/de/", "block"),
+]
 
 
 def tokenizer_file() -> str:
@@ -95,3 +104,22 @@ def version_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
     next document, from fingerprints of their paragraphs."""
     found = versions.compare_versions(_table(spark, base_dir, "documents"), "doc_id", "text")
     return found.withColumn("edited_sha256", F.sha2("edited_text", 256)).drop("edited_text")
+
+
+def archive_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to web archives, repeated pages as revisits, and list the
+    records that reading the archives finds."""
+    archives = warc.write_archives(
+        _table(spark, base_dir, "pages"), "page_id", "url", "html", run_folder(spark, "archives"), CRAWL_DATE
+    )
+    return warc.read_archives(archives, with_payload=False).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to"
+    )
+
+
+def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which pages to keep by their URL. URLs that a rule decides are the
+    labelled examples for all others."""
+    pages = _table(spark, base_dir, "pages")
+    model = url_filter.train(url_filter.labelled_by_rules(pages, "url", URL_RULES))
+    return url_filter.judge(pages, "page_id", "url", URL_RULES, model)
