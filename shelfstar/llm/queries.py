@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm import exact_dedup, near_dedup, packing, token_files, toxicity, url_filter, versions, warc
+from shelfstar.llm import exact_dedup, language_model, near_dedup, packing, token_files, toxicity, url_filter, versions, warc
 from shelfstar.sources.storage import run_folder
 
 # The end of a document in token files and packed sequences.
@@ -123,3 +123,16 @@ def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = _table(spark, base_dir, "pages")
     model = url_filter.train(url_filter.labelled_by_rules(pages, "url", URL_RULES))
     return url_filter.judge(pages, "page_id", "url", URL_RULES, model)
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every document under a bigram model of the corpus. A
+    seventh of the ids is held out from the counts, to compare the scores of
+    new documents with those of single words."""
+    docs = _table(spark, base_dir, "documents")
+    held_out = F.coalesce(_remainder("doc_id", 7) == 2, F.lit(False))
+    model = language_model.train(docs.where(~held_out), "text", run_folder(spark, "language-model"))
+    return language_model.scores(docs, "doc_id", "text", model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score",
+    )
