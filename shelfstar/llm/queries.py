@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm import exact_dedup, language_model, near_dedup, packing, token_files, toxicity, url_filter, versions, warc
+from shelfstar.llm import exact_dedup, language_model, near_dedup, packing, pieces, token_files, toxicity, url_filter, versions, warc
 from shelfstar.sources.storage import run_folder
 
 # The end of a document in token files and packed sequences.
@@ -28,6 +28,11 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def piece_file() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
@@ -136,3 +141,17 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score",
     )
+
+
+def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document encoded into SentencePiece ids and decoded again: number
+    of ids, their checksum, and length and digest of the decoded text."""
+    path = piece_file()
+    ids = pieces.encode(_table(spark, base_dir, "documents"), "doc_id", "text", path)
+    return pieces.with_decoded(ids, "ids", path).select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.length("decoded").cast("long").alias("decoded_chars"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
