@@ -24,10 +24,10 @@ UNICODE_SPACE_CHARS = (
 
 # A plain decimal number - optional minus, digits, at most one decimal point,
 # at least one digit - captured whole as group 1.
-NUMBER_CAPTURE = r"^(-?(?:[0-9]+\.?[0-9]*|\.[0-9]+))$"
+NUMBER_CAPTURE = r"^(-?(?:[0-9]+\.?[0-9]*|\.[0-9]+))\z"
 
 # ASCII digits only, as in a count of ratings.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+\z"
 
 
 def strip_unicode(c: Column) -> Column:

@@ -20,7 +20,7 @@ from shelfstar.operators import quality as Q
 from shelfstar.operators.dedup import assert_unique, dedup_products as _dedup_products
 from shelfstar.plans import star as S
 from shelfstar.sources.listings import read_listings
-from shelfstar.sources.storage import run_folder
+from shelfstar.sources.storage import materialize, run_folder
 from shelfstar.sources.warehouse import latest_snapshot, read_table
 
 
@@ -176,7 +176,7 @@ def quarantine_listings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the rejected rows with all raw columns and the rules they broke,
     and return their identifying columns."""
     out = run_folder(spark, "quarantine")
-    S.quarantine_table(listings(spark, base_dir)).write.mode("overwrite").parquet(out)
+    S.quarantine_table(read_listings(spark, _path(base_dir, "listings"), keep_original=True)).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select("feed_row", "product_id", "ingestion_date", "broken")
 
 
@@ -236,29 +236,28 @@ def check_type_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedup_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per product id, checked: the run fails if an id remains
     twice."""
-    return assert_unique(_dedup_products(parsed_listings(spark, base_dir)))
+    best = materialize(_dedup_products(parsed_listings(spark, base_dir)), run_folder(spark, "dedup"))
+    return assert_unique(best)
 
 
-def _star(spark: SparkSession, base_dir: str, work: str | None = None) -> S.Star:
-    return S.build_star(listings(spark, base_dir), on_error="quarantine", work_dir=work)
+def _star(spark: SparkSession, base_dir: str, warehouse: str | None = None) -> S.Star:
+    raw = read_listings(spark, _path(base_dir, "listings"), keep_original=True)
+    return S.build_star(raw, on_error="quarantine", warehouse=warehouse)
 
 
-def star_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Build and write the star (rejects set aside), then return its product
-    rows read back from the written tables."""
-    out = run_folder(spark, "star")
-    star = _star(spark, base_dir, work=f"{out}/_work")
+def star_build(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the star from the feed, write it to `out_dir` (a new folder by
+    default; an existing warehouse is extended), rejects set aside, and return
+    its product rows."""
+    out = out_dir or run_folder(spark, "star")
+    star = _star(spark, base_dir, out)
     S.write_star(star, out)
     return star.rows
 
 
 def category_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dense category keys in order of the smallest product id on each path."""
-    from shelfstar.operators.modeling import category_keys as keys_of
-
-    kept = S.kept_products(listings(spark, base_dir), on_error="quarantine")
-    keys, _ = keys_of(kept)
-    return keys
+    return _star(spark, base_dir).keys
 
 
 def build_dim_category(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -276,9 +275,11 @@ def build_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
     return _star(spark, base_dir).bridge
 
 
-def build_fact_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The dated fact snapshot of a star built from the feed."""
-    return _star(spark, base_dir).fact
+def build_fact_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the dated fact snapshot to its partition in `out_dir` (a new folder
+    by default), leaving other dates as they are, and return what was written."""
+    out = out_dir or run_folder(spark, "fact-snapshot")
+    return S.write_fact(_star(spark, base_dir, out), out)
 
 
 # ------------------------------------------------------------------ analytics
@@ -488,7 +489,7 @@ def approx_distinct_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _materialized_star(spark: SparkSession, base_dir: str, name: str) -> tuple[S.Star, str]:
     out = run_folder(spark, name)
-    return _star(spark, base_dir, work=f"{out}/_work"), out
+    return _star(spark, base_dir), out
 
 
 def star_reconcile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -527,10 +528,13 @@ def warehouse_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def category_key_extend(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored category dimension extended with the feed's new paths."""
-    from shelfstar.plans.incremental import category_key_extend as extend, flagged_rows
+    from shelfstar.plans.incremental import category_key_extend as extend, feed_paths, flagged_rows
 
-    merged = extend(flagged_rows(listings(spark, base_dir)), _cat(spark, base_dir))
     out = run_folder(spark, "category-dim")
+    rows = flagged_rows(listings(spark, base_dir))
+    # Written once: numbering the new paths then reads these, not the feed.
+    paths = materialize(feed_paths(rows), f"{out}-paths")
+    merged = extend(rows, _cat(spark, base_dir), paths)
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -539,20 +543,21 @@ def product_dim_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored product dimension merged with the feed's latest attributes."""
     from shelfstar.plans.incremental import product_dim_upsert as upsert, flagged_rows
 
-    merged = upsert(flagged_rows(listings(spark, base_dir)), _prod(spark, base_dir))
     out = run_folder(spark, "product-dim")
+    rows = materialize(flagged_rows(listings(spark, base_dir)), f"{out}-rows")
+    merged = upsert(rows, _prod(spark, base_dir))
     merged.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
-def daily_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
+def daily_snapshot_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every feed day on top of the stored warehouse; days the stored
     fact already holds are skipped."""
     from shelfstar.plans.incremental import daily_snapshot_load as load_days
 
     stored = table(spark, base_dir, "wh_snapshot")
     stored_dates = [r[0] for r in stored.select("ingestion_date").distinct().collect()]
-    out = run_folder(spark, "daily-load")
+    out = out_dir or run_folder(spark, "daily-load")
     return load_days(
         listings(spark, base_dir),
         _cat(spark, base_dir),
@@ -568,7 +573,9 @@ def daily_snapshot_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def _feed_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     from shelfstar.streaming.feed import read_feed_stream
 
-    return read_feed_stream(spark, base_dir.rstrip("/"), file_glob="listings.parquet")
+    # A pattern, since a stream takes a single file only as one; it fits the file
+    # or the folder of that name.
+    return read_feed_stream(spark, f"{base_dir.rstrip('/')}/listings.parque[t]")
 
 
 def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:

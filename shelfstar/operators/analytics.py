@@ -15,8 +15,6 @@ deterministic tie-break.
 
 from __future__ import annotations
 
-from functools import cmp_to_key
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,9 +33,6 @@ def with_product(facts: DataFrame, product: DataFrame) -> DataFrame:
 # A sort field: (column, descending, nulls first).
 SortField = tuple[str, bool, bool]
 
-# Candidate rows taken per requested row before product names are joined.
-CANDIDATES_PER_ROW = 4
-
 
 def _order(spec: list[SortField]) -> list[Column]:
     out = []
@@ -50,22 +45,6 @@ def _order(spec: list[SortField]) -> list[Column]:
     return out
 
 
-def _compare(a, b, spec: list[SortField]) -> int:
-    """Compare two rows the way Spark sorts them under `spec` (strings in
-    code-point order, which is UTF-8 byte order)."""
-    for name, desc, nulls_first in spec:
-        x, y = a[name], b[name]
-        if x == y:
-            continue
-        if x is None:
-            return -1 if nulls_first else 1
-        if y is None:
-            return 1 if nulls_first else -1
-        c = -1 if x < y else 1
-        return -c if desc else c
-    return 0
-
-
 def top_k_named(
     rows: DataFrame,
     product: DataFrame,
@@ -77,33 +56,17 @@ def top_k_named(
     """Top `k` of `rows` joined to product names, ordered by `key` (columns
     of `rows`) and then `refine`.
 
-    The product dimension grows with the catalogue, so instead of joining
-    every row to it, the best `CANDIDATES_PER_ROW * k` rows by `key` are taken
-    first (per-task top-k, then a merge; no full shuffle) and only those are
-    broadcast into the product scan. The answer is exact when the k-th joined
-    row sorts strictly before the last candidate by `key`: every row left out
-    sorts at or after that candidate. Otherwise (many rows without a product,
-    or ties across the cut) the full join is used."""
-    limit = CANDIDATES_PER_ROW * k
-    order = _order(key + refine)
-    names = [name for name, _, _ in key]
-    candidates = rows.orderBy(*_order(key)).limit(limit)
-    picked = with_product(F.broadcast(candidates), product).select(*columns).orderBy(*order).limit(k)
-    # One small action: the picked rows' keys and the candidates' keys
-    # (at most `limit` rows) for the exactness check.
-    check = (
-        picked.select(F.lit(0).alias("_side"), *names)
-        .unionByName(candidates.select(F.lit(1).alias("_side"), *names))
-        .collect()
-    )
-    top = [r for r in check if r["_side"] == 0]
-    cand = [r for r in check if r["_side"] == 1]
-    if len(cand) < limit:
-        return picked
-    by_key = cmp_to_key(lambda a, b: _compare(a, b, key))
-    if len(top) == k and _compare(max(top, key=by_key), max(cand, key=by_key), key) < 0:
-        return picked
-    return with_product(rows, product).select(*columns).orderBy(*order).limit(k)
+    Every row with a product yields at least one joined row, so the answer lies
+    among the rows ranked up to `k` by `key`, ties included; only these take
+    part in the join with the wide product names. Spark keeps the best ranks of
+    each task before it brings them together."""
+    order = _order(key)
+    named = rows.join(product.select("product_id"), "product_id", "left_semi")
+    # A constant partition lets the per-task limit apply; what meets there is
+    # k rows and their ties from each task.
+    ranked = named.withColumn("_rank", F.rank().over(Window.partitionBy(F.lit(0)).orderBy(*order)))
+    best = ranked.where(F.col("_rank") <= k).drop("_rank")
+    return with_product(best, product).select(*columns).orderBy(*_order(key + refine)).limit(k)
 
 
 def _mean(name: str, integral: bool = False) -> Column:

@@ -159,7 +159,17 @@ def repair_numerics(parsed: DataFrame) -> DataFrame:
     )
 
 
-def narrow(c: Column, precision: int, scale: int) -> Column:
-    """Round half up to the warehouse scale and narrow the type; a value that
-    does not fit becomes null instead of failing the whole load."""
-    return F.round(c, scale).try_cast(DecimalType(precision, scale))
+def narrow(c: Column, precision: int, scale: int, name: str) -> Column:
+    """Round half up to the warehouse scale and narrow the type. A value that
+    does not fit stops the load with an error that names the column."""
+    return _fitting(c, F.round(c, scale).try_cast(DecimalType(precision, scale)), name)
+
+
+def whole(c: Column, name: str) -> Column:
+    """A number as an int; one beyond its range stops the load like `narrow`."""
+    return _fitting(c, c.try_cast("int"), name)
+
+
+def _fitting(value: Column, narrowed: Column, name: str) -> Column:
+    too_large = F.raise_error(F.concat(F.lit(f"{name} does not fit the warehouse column: "), value.cast("string")))
+    return F.when(value.isNotNull() & narrowed.isNull(), too_large).otherwise(narrowed)

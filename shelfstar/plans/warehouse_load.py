@@ -12,13 +12,13 @@ rejected rows are written with their reasons.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from shelfstar.functions.flags import names_where
 from shelfstar.sources import schemas
+from shelfstar.sources.storage import path_exists
 
 SOURCE_TABLES = {
     "dim_category": "wh_category",
@@ -109,22 +109,20 @@ def read_loaded(spark, path: str, table: str) -> DataFrame:
     """The loaded rows of one table written by `load`, in DDL columns (empty
     when every row was rejected)."""
     schema = schemas.DDL_SCHEMAS[table]
-    try:
-        rows = spark.read.parquet(f"{path}/outcome=loaded")
-    except AnalysisException:
+    if not path_exists(spark, f"{path}/outcome=loaded"):
         return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(f"{path}/outcome=loaded")
     return rows.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
 def read_rejected(spark, path: str, table: str) -> DataFrame:
     """The rejected rows of one table written by `load`, with `reasons`
     (empty when every row was loaded)."""
-    try:
+    if path_exists(spark, f"{path}/outcome=rejected"):
         return spark.read.parquet(f"{path}/outcome=rejected")
-    except AnalysisException:
-        fields = list(schemas.DDL_SCHEMAS[table].fields)
-        schema = StructType(fields + [StructField("reasons", ArrayType(StringType()), True)])
-        return spark.createDataFrame([], schema)
+    fields = list(schemas.DDL_SCHEMAS[table].fields)
+    schema = StructType(fields + [StructField("reasons", ArrayType(StringType()), True)])
+    return spark.createDataFrame([], schema)
 
 
 def load(sources: dict[str, DataFrame], out_dir: str) -> DataFrame:

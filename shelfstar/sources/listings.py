@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfstar.sources.schemas import LISTING_TEXT_COLUMNS, LISTINGS_SCHEMA
 
@@ -48,21 +49,12 @@ def null_tokens(df: DataFrame, columns=LISTING_TEXT_COLUMNS, tokens=NA_TOKENS) -
     return df.selectExpr(*exprs)
 
 
-def read_listings(spark: SparkSession, path: str) -> DataFrame:
+def read_listings(spark: SparkSession, path: str, keep_original: bool = False) -> DataFrame:
     """Read the listing feed with its declared schema (no inference) and null
-    out missing-value tokens. Column pruning and filters still reach the
+    out missing-value tokens; `keep_original` adds the columns as delivered in
+    the struct `original`. Column pruning and filters still reach the
     Parquet scan because the token rewrite is a plain projection."""
-    raw = spread_small_scan(spark.read.schema(LISTINGS_SCHEMA).parquet(path))
+    raw = spark.read.schema(LISTINGS_SCHEMA).parquet(path)
+    if keep_original:
+        raw = raw.withColumn("original", F.struct(*LISTINGS_SCHEMA.fieldNames()))
     return null_tokens(raw)
-
-
-def spread_small_scan(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over the cluster when the scan yields fewer
-    partitions than there are task slots (a feed delivered as one large row
-    group would otherwise be parsed by a single task). A feed of many files
-    already yields enough partitions and is left alone, so no shuffle is
-    added at scale."""
-    slots = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

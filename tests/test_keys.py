@@ -1,19 +1,17 @@
-"""Dense keys: the distributed numbering equals the single-window one."""
+"""Dense keys number rows without gaps in the given order, across range partitions."""
 
 from pyspark.sql import functions as F
 
 from shelfstar.operators.keys import dense_keys
 
 
-def test_range_partitioned_numbering_matches_single_window(spark):
+def test_numbering_follows_the_order_without_gaps(spark):
     df = spark.range(0, 5000).select(
         F.concat(F.lit("P"), F.lpad(F.col("id").cast("string"), 6, "0")).alias("path"),
         F.sha2(F.col("id").cast("string"), 256).alias("first"),
     )
     order = [F.col("first").asc(), F.col("path").asc()]
-    single = {r.path: r.k for r in dense_keys(df, order, key="k", start=11).collect()}
-    spread = {r.path: r.k for r in dense_keys(df, order, key="k", start=11, single_task_rows=700).collect()}
-    assert single == spread
-    assert sorted(single.values()) == list(range(11, 5011))
+    numbered = {r.path: r.k for r in dense_keys(df, order, key="k", start=11).collect()}
+    assert sorted(numbered.values()) == list(range(11, 5011))
     by_first = sorted(df.collect(), key=lambda r: (r.first, r.path))
-    assert [single[r.path] for r in by_first] == list(range(11, 5011))
+    assert [numbered[r.path] for r in by_first] == list(range(11, 5011))

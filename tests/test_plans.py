@@ -1,8 +1,13 @@
 """Physical plans have the shape wanted at scale."""
 
+import re
+
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from shelfstar import jobs
+from shelfstar.operators.dedup import dedup_products
 
 READ_ONLY = [
     "platform_overview", "best_categories", "best_deals", "hidden_gems", "popular_categories",
@@ -14,7 +19,7 @@ READ_ONLY = [
 ]
 
 # Windows over product-level rows must be partitioned by a key.
-PRODUCT_LEVEL_WINDOWS = ["dedup_products", "price_changes", "current_product_state", "best_deals_per_category"]
+PRODUCT_LEVEL_WINDOWS = ["price_changes", "current_product_state", "best_deals_per_category"]
 
 
 def _plan(df) -> str:
@@ -35,7 +40,23 @@ def test_product_windows_are_partitioned(spark, sf_small, name):
     windows = [line for line in plan.split("\n") if "Window [" in line]
     assert windows
     for line in windows:
-        assert "], [], [" not in line, line
+        assert _is_partitioned(line), line
+
+
+def _is_partitioned(window: str) -> bool:
+    """Spark prints the window's functions, its partition keys if it has any,
+    and its order, each in brackets."""
+    lists = re.findall(r"\[(?:[^\[\]]|\[[^\[\]]*\])*\]", window.split("Window ", 1)[1])
+    return len(lists) >= 3
+
+
+def test_a_window_over_all_rows_is_noticed(spark):
+    rows = spark.range(5)
+    for keys, expected in (([], False), ([F.col("id") % 2], True)):
+        order = Window.partitionBy(*keys).orderBy("id")
+        plan = _plan(rows.select(F.row_number().over(order)))
+        window = next(line for line in plan.split("\n") if "Window [" in line)
+        assert _is_partitioned(window) is expected, window
 
 
 def test_filters_and_columns_reach_the_fact_scan(spark, sf_small):
@@ -59,5 +80,10 @@ def test_filters_and_columns_reach_the_fact_scan(spark, sf_small):
 
 
 def test_dedup_limits_rows_before_the_shuffle(spark, sf_small):
-    plan = _plan(jobs.dedup_products(spark, sf_small))
+    plan = _plan(dedup_products(jobs.parsed_listings(spark, sf_small)))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+@pytest.mark.parametrize("name", ["best_deals", "hidden_gems", "popular_products"])
+def test_top_k_limits_rows_before_the_shuffle(spark, sf_small, name):
+    assert "WindowGroupLimit" in _plan(getattr(jobs, name)(spark, sf_small))
