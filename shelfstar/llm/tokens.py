@@ -29,6 +29,7 @@ class TextEncoder:
         self.known: dict[bytes, bytes] = {}
         self.by_word = self._ids("a, b") == self._ids("a,") + self._ids("b")
         self.by_letters = self._ids("ab.,") == self._ids("ab") + self._ids(".,")
+        self.by_lower_case = self._ids("Ab Éa Ab") == self._ids("ab éa ab")
         self.ends = np.zeros(max(self.tokenizer.get_vocab().values(), default=0) + 1, bool)
         self.ends[[i for w, i in self.tokenizer.get_vocab().items() if w.endswith(_WORD_END)]] = True
 
@@ -54,14 +55,20 @@ class TextEncoder:
         for raw in new:
             word = raw.decode("utf-8", "surrogatepass")
             core = word.rstrip(string.punctuation)
-            if self.by_letters and core.isalpha():
-                cores.add(core)
-                parts.append((raw, core, word[len(core) :]))
-            else:
+            if not (self.by_letters and core.isalpha()):
                 self.known[raw] = self._ids(word)
-        ids = self._letters(list(cores)) if cores else {}
+                continue
+            tail = word[len(core) :]
+            if self.by_lower_case and core[0] < "\u0100":
+                core = core[0].lower() + core[1:]
+            parts.append((raw, core.encode("utf-8", "surrogatepass"), tail))
+            if parts[-1][1] not in self.known:
+                cores.add(core)
+        if cores:
+            for core, ids in self._letters(list(cores)).items():
+                self.known[core.encode("utf-8", "surrogatepass")] = ids
         tails = {tail: self._ids(tail) for tail in {p[2] for p in parts}}
-        self.known.update((raw, ids[core] + tails[tail]) for raw, core, tail in parts)
+        self.known.update([(raw, self.known[core] + tails[tail]) for raw, core, tail in parts])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for
