@@ -68,32 +68,26 @@ class SpellingModel:
     @classmethod
     def fit(cls, span: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> SpellingModel:
         """From the distinct `span`s and how often each class has them."""
-        grams = pd.DataFrame({"span": span.astype(np.uint64), "c0": ordinary, "c1": toxic})
-        grams = grams.sort_values("span", ignore_index=True)
-        shared = _shared_probability(grams["span"].to_numpy())
-        context = (grams["span"] // 256).to_numpy()
-        probability, unseen = [], []
-        for name in ("c0", "c1"):
-            count = grams[name].to_numpy(np.float64)
-            by_context = pd.DataFrame({"n": count, "kinds": count > 0}).groupby(context).transform("sum")
-            total = by_context["n"].to_numpy()
-            left = np.where(total > 0, DISCOUNT * by_context["kinds"] / np.maximum(total, 1), 1.0)
-            unseen.append(left)
-            probability.append(np.maximum(count - DISCOUNT, 0) / np.maximum(total, 1) + left * shared)
-        contexts, first = np.unique(context, return_index=True)
-        return cls(
-            grams["span"].to_numpy(),
-            np.log(probability[1] / probability[0]),
-            contexts,
-            np.log(unseen[1] / unseen[0])[first] if len(first) else np.zeros(0),
-        )
+        order = np.argsort(span)
+        span = span[order]
+        context = span >> np.uint64(8)
+        first, run = _runs(context)
+        shared = _shared_probability(span)
+        ratio, unseen = np.zeros(len(span)), np.zeros(len(first))
+        for sign, count in ((-1, ordinary[order]), (1, toxic[order])):
+            total = _sums(count, first)
+            left = np.where(total > 0, DISCOUNT * _sums(count > 0, first) / np.maximum(total, 1), 1.0)
+            own = np.maximum(count - DISCOUNT, 0) / np.maximum(total, 1)[run]
+            ratio += sign * np.log(own + left[run] * shared)
+            unseen += sign * np.log(left)
+        return cls(span, ratio.astype(np.float32), context[first], unseen.astype(np.float32))
 
     def words(self, distinct: list[bytes]) -> np.ndarray:
         """Toxic less ordinary log-likelihood of each word."""
         span, word = _spans(distinct)
         ratio = _find(self.spans, self.span_ratio, span)
         new = np.isnan(ratio)
-        ratio[new] = np.nan_to_num(_find(self.contexts, self.context_ratio, span[new] // 256))
+        ratio[new] = np.nan_to_num(_find(self.contexts, self.context_ratio, span[new] >> np.uint64(8)))
         return np.bincount(word, ratio, len(distinct))
 
     def features(self, texts: list[str | None]) -> np.ndarray:
@@ -131,21 +125,32 @@ def _find(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarra
     return np.where(keys[at] == wanted, values[at], np.nan)
 
 
+def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where runs of equal sorted keys begin, and the run of each key."""
+    new = np.r_[True, keys[1:] != keys[:-1]][: len(keys)]
+    return np.flatnonzero(new), np.cumsum(new) - 1
+
+
+def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Sums over the runs that begin at `first`."""
+    return np.add.reduceat(values, first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
+
+
 def _shared_probability(span: np.ndarray) -> np.ndarray:
     """Probability of each span's last byte after all but its first, from the
     number of different bytes that come before, over both classes."""
     levels, longer = [], span
     for order in range(ORDER - 1, 0, -1):
-        shorter, before = np.unique(longer % 256**order, return_counts=True)
+        shorter, before = np.unique(longer & np.uint64(256**order - 1), return_counts=True)
         levels.append((shorter, before))
         longer = shorter
     known, value = np.zeros(1, np.uint64), np.full(1, 1 / 256)
     for order, (gram, before) in enumerate(reversed(levels)):
-        stats = pd.DataFrame({"n": before, "kinds": 1}).groupby(gram // 256).transform("sum")
-        lower = _find(known, value, gram % 256**order)
-        n = stats["n"].to_numpy()
-        known, value = gram, (before - DISCOUNT) / n + DISCOUNT * stats["kinds"].to_numpy() / n * lower
-    return _find(known, value, span % 256 ** (ORDER - 1))
+        first, run = _runs(gram >> np.uint64(8))
+        total, kinds = _sums(before, first)[run], _sums(before > 0, first)[run]
+        lower = _find(known, value, gram & np.uint64(256**order - 1))
+        known, value = gram, (before - DISCOUNT + DISCOUNT * kinds * lower) / total
+    return _find(known, value, span & np.uint64(256 ** (ORDER - 1) - 1))
 
 
 @dataclass
@@ -217,10 +222,11 @@ def train(
 
     grams = (
         texts.mapInArrow(count, "span long, c0 long, c1 long, c2 long, c3 long")
-        .groupBy("span").agg(*[F.sum(f"c{k}").alias(f"c{k}") for k in range(4)]).toPandas()
+        .groupBy("span").agg(*[F.sum(f"c{k}").cast("int").alias(f"c{k}") for k in range(4)]).toArrow()
     )
     span = grams["span"].to_numpy().view(np.uint64)
     counts = [grams[f"c{k}"].to_numpy() for k in range(4)]
+    del grams
     halves = []
     for k in (0, 2):
         seen = counts[k] + counts[k + 1] > 0
@@ -239,6 +245,7 @@ def train(
         texts.mapInArrow(features, "x0 double, x1 double, x2 double, label int")
         .orderBy("label", "x0", "x1", "x2").toPandas()
     )
+    halves.clear()
     spelling = SpellingModel.fit(span, counts[0] + counts[2], counts[1] + counts[3])
     toxic = sample["label"].to_numpy() == 1
     if not toxic.any() or toxic.all():
