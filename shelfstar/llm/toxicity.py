@@ -243,7 +243,7 @@ def train(
 
     sample = (
         texts.mapInArrow(features, "x0 double, x1 double, x2 double, label int")
-        .orderBy("label", "x0", "x1", "x2").toPandas()
+        .toPandas().sort_values(["label", "x0", "x1", "x2"])
     )
     halves.clear()
     spelling = SpellingModel.fit(span, counts[0] + counts[2], counts[1] + counts[3])
