@@ -211,6 +211,7 @@ def read_archives(archives: DataFrame, with_payload: bool = True, range_bytes: i
     starts = F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long"))
     ranges = archives.where("size > 0").select("path", "size", F.explode(starts).alias("start"))
     types = {"int64": "long", "string": "string", "binary": "binary"}
-    return ranges.repartition("path", "start").mapInArrow(
+    # As many tasks as ranges: by size alone Spark would put these short rows into one.
+    return ranges.repartition(max(ranges.count(), 1), "path", "start").mapInArrow(
         read, ", ".join(f"{n} {types[str(RECORD[n])]}" for n in names)
     )
