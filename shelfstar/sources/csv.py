@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from shelfstar.sources.listings import null_tokens
 from shelfstar.sources.schemas import LISTINGS_SCHEMA
@@ -56,10 +55,10 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a CSV folder with every column as a nullable string (no schema
-    inference)."""
-    schema = StructType([StructField(c, StringType(), True) for c in columns])
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    """Read a CSV file or folder with every column as a nullable string (no
+    schema inference). Columns are found by the names in the header, in any
+    order; a missing one is an error."""
+    return spark.read.options(**READ_OPTIONS).csv(path).select(*[F.col(f"`{c}`") for c in columns])
 
 
 def read_csv_as(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
