@@ -318,6 +318,19 @@ def hidden_gems(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.hidden_gems(latest_facts(spark, base_dir), _prod(spark, base_dir), _cat(spark, base_dir))
 
 
+def cross_sell_gems(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Three hidden gems to show beside each product of the latest snapshot."""
+    return A.cross_sell_gems(latest_facts(spark, base_dir), _cat(spark, base_dir))
+
+
+def new_product_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products that are new in the feed, held against the ratings of their leaf
+    category in the warehouse."""
+    return A.new_product_benchmark(
+        _star(spark, base_dir).rows, _prod(spark, base_dir), latest_facts(spark, base_dir), _cat(spark, base_dir)
+    )
+
+
 def popular_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Category paths holding the most products according to the bridge."""
     return A.popular_categories(table(spark, base_dir, "wh_bridge"), _cat(spark, base_dir))
@@ -432,6 +445,13 @@ def price_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return changes(table(spark, base_dir, "wh_snapshot"))
 
 
+def price_history_scd2(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each product's prices with the dates from and to which they held."""
+    from shelfstar.operators.history import price_history
+
+    return price_history(table(spark, base_dir, "wh_snapshot"))
+
+
 def snapshot_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products added, dropped and kept between consecutive snapshot dates."""
     from shelfstar.operators.history import snapshot_diff as diff

@@ -233,6 +233,73 @@ def hidden_gems(
     )
 
 
+def cross_sell_gems(
+    facts: DataFrame,
+    category: DataFrame,
+    min_rating: float = 4.5,
+    min_reviews: int = 500,
+    max_price: float = 1000,
+    k: int = 3,
+) -> DataFrame:
+    """For every product the `k` best hidden gems of its main category, other
+    than itself, by value index.
+
+    Only the k + 1 best gems of each main category can be an answer. They are
+    gathered into one short list per category, so each product meets one row
+    and never its whole category."""
+    main = category.select("category_key", F.col("cat_l1").alias("main_category"))
+    columns = ["product_id", "category_key", "rating", "rating_count", "discounted_price"]
+    products = facts.select(*columns).distinct().join(main.where("main_category IS NOT NULL").distinct(), "category_key")
+    gems = _scored(
+        products.where(
+            (F.col("rating") >= X.threshold(min_rating))
+            & (F.col("rating_count") >= X.threshold(min_reviews))
+            & (F.col("discounted_price") <= X.threshold(max_price))
+        ),
+        "value_index",
+    )
+    order = Window.partitionBy("main_category").orderBy(F.col("value_index").desc_nulls_last(), "product_id")
+    best = (
+        gems.withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= k + 1)
+        .groupBy("main_category")
+        .agg(F.array_sort(F.collect_list(F.struct("place", F.col("product_id").alias("gem_id"), "value_index"))).alias("gems"))
+    )
+    others = F.filter("gems", lambda gem: ~gem["gem_id"].eqNullSafe(F.col("product_id")))
+    return (
+        products.select("product_id", "main_category")
+        .join(best, "main_category")
+        .select("product_id", "main_category", F.posexplode(F.slice(others, 1, k)).alias("place", "gem"))
+        .select(
+            "product_id", "main_category", (F.col("place") + 1).alias("gem_rank"), "gem.gem_id", "gem.value_index"
+        )
+    )
+
+
+def new_product_benchmark(
+    rows: DataFrame, product: DataFrame, facts: DataFrame, category: DataFrame, min_products: int = 5
+) -> DataFrame:
+    """Product rows of a new star that the warehouse does not know yet, against
+    the mean rating of their leaf category there. A leaf with fewer than
+    `min_products` rows sets no benchmark; its products stay, with nulls."""
+    benchmark = (
+        with_category(facts, category)
+        .groupBy(F.col("cat_leaf").alias("category"))
+        .agg(F.count(F.lit(1)).alias("_rows"), X.exact_mean(F.col("rating")).cast("decimal(5,2)").alias("benchmark_rating"))
+        .where(F.col("_rows") >= min_products)
+        .drop("_rows")
+    )
+    new = rows.join(product.select("product_id"), "product_id", "left_anti")
+    return (
+        new.select("product_id", F.col("cat_leaf").alias("category"), "rating")
+        .join(benchmark, "category", "left")
+        .select(
+            "product_id", "category", "rating", "benchmark_rating",
+            (F.col("rating") >= F.col("benchmark_rating")).alias("meets_benchmark"),
+        )
+    )
+
+
 def popular_categories(bridge: DataFrame, category: DataFrame, k: int = 10) -> DataFrame:
     """Paths holding the most products according to the bridge."""
     return (

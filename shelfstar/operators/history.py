@@ -50,6 +50,27 @@ def price_changes(snapshot: DataFrame) -> DataFrame:
     )
 
 
+def price_history(snapshot: DataFrame) -> DataFrame:
+    """The periods in which each product's two prices stayed the same.
+
+    A period starts at the product's first snapshot and wherever a price differs
+    from the snapshot before (null equals null). It ends where the next begins;
+    the last is open. One shuffle on product_id serves both windows, and a
+    repeated load never starts a period because its prices are the same."""
+    w = Window.partitionBy("product_id").orderBy("ingestion_date")
+    prices = ["discounted_price", "actual_price"]
+    starts = F.row_number().over(w) == 1
+    for price in prices:
+        starts = starts | ~F.col(price).eqNullSafe(F.lag(price).over(w))
+    periods = snapshot.select("product_id", "ingestion_date", *prices).withColumn("_starts", starts).where("_starts")
+    return periods.select(
+        "product_id",
+        *prices,
+        F.col("ingestion_date").alias("valid_from"),
+        F.lead("ingestion_date").over(w).alias("valid_to"),
+    )
+
+
 def snapshot_diff(snapshot: DataFrame) -> DataFrame:
     """Products added, dropped and kept between consecutive snapshot dates.
 
