@@ -171,9 +171,9 @@ def pack(
             yield _batch(rows)
         yield _batch(_powers_of_two(last, used))
 
-    ordered = tokens.repartitionByRange("near1", "near2", F.xxhash64("ids")).sortWithinPartitions(
-        "near1", "near2", F.xxhash64("ids"), "id"
-    )
+    # The id comes last, so that many copies of one text are dealt over tasks.
+    order = ["near1", "near2", F.xxhash64("ids"), "id"]
+    ordered = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
     return ordered.select("id", "ids").mapInArrow(run, PIECES).withColumnRenamed("id", id_col)
 
 
