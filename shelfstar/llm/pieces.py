@@ -13,6 +13,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -46,6 +48,11 @@ class PieceModel:
         self.text = {i: piece for piece, (_, i) in self.score.items()}
         self.byte = {i: b for b in range(256) if p.is_byte(i := p.piece_to_id(f"<0x{b:02X}>"))}
         self.byte_id = {b: i for i, b in self.byte.items()}
+        # What each id stands for; nothing for control ids.
+        self.raw = [
+            bytes([self.byte[i]]) if i in self.byte else self.text.get(i, "").encode()
+            for i in range(p.get_piece_size())
+        ]
         self.unknown = min((s for s, _ in self.score.values()), default=0.0) - UNKNOWN_PENALTY
         self.window = max(map(len, self.score), default=1)
         # Every beginning of a piece; None for those that are not pieces.
@@ -59,7 +66,7 @@ class PieceModel:
         self.known: dict[str, bytes] = {}
 
     def __reduce__(self):
-        return PieceModel, (self.path,)
+        return shared_model, (self.path,)
 
     def search(self, line: str) -> Iterator[list[int]]:
         """Ids of normalised text, in parts that are given out once settled."""
@@ -116,7 +123,8 @@ class PieceModel:
                 ids = b"".join(np.array(part, "<u4").tobytes() for part in self.search(stretch))
                 if len(stretch) <= KNOWN_CHARS:
                     if len(self.known) >= KNOWN:
-                        self.known.clear()
+                        # Frequent stretches were met first.
+                        self.known = dict(islice(self.known.items(), KNOWN // 2))
                     self.known[stretch] = ids
             out.append(ids)
         return b"".join(out)
@@ -124,14 +132,19 @@ class PieceModel:
     def decode(self, ids: bytes) -> str:
         """The text of ids: pieces joined, bytes put together, the space that
         encoding puts in front taken off."""
-        parts = [
-            bytes([self.byte[i]]) if i in self.byte else self.text.get(i, "").encode()
-            for i in np.frombuffer(ids, "<u4").tolist()
-        ]
-        text = b"".join(parts).decode("utf-8", "replace").replace(SPACE, " ")
+        known = np.frombuffer(ids, "<u4")
+        known = known[known < len(self.raw)].tolist()
+        text = b"".join(map(self.raw.__getitem__, known)).decode("utf-8", "replace").replace(SPACE, " ")
         return text.removeprefix(" ")
 
 
+@lru_cache(maxsize=2)
+def shared_model(path: str) -> PieceModel:
+    """One model per process: the tasks that a Python worker runs one after the
+    other load the file once and share the known stretches."""
+    return PieceModel(path)
+
+
 def encode(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
     """Id and `ids` (little-endian unsigned 32-bit integers) of every text."""
     model = PieceModel(path)
