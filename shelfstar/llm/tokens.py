@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import string
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# Distinct white-space separated words whose ids a worker remembers.
-KNOWN_WORDS = 600_000
+# Distinct white-space separated words whose ids a worker remembers, about.
+KNOWN_WORDS = 300_000
 _WORD_END = "</w>"
 
 
@@ -26,7 +30,7 @@ class TextEncoder:
     def __init__(self, path: str):
         self.path = path
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.by_word = self._ids("a, b") == self._ids("a,") + self._ids("b")
         self.by_letters = self._ids("ab.,") == self._ids("ab") + self._ids(".,")
         self.by_lower_case = self._ids("Ab Éa Ab") == self._ids("ab éa ab")
@@ -34,7 +38,7 @@ class TextEncoder:
         self.ends[[i for w, i in self.tokenizer.get_vocab().items() if w.endswith(_WORD_END)]] = True
 
     def __reduce__(self):
-        return TextEncoder, (self.path,)
+        return shared_encoder, (self.path,)
 
     def _ids(self, text: str) -> bytes:
         found = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -50,35 +54,55 @@ class TextEncoder:
         raw = ids.tobytes()
         return {w: raw[a:b] for w, a, b in zip(new, [0, *ends], ends)}
 
-    def _learn(self, new: list[bytes]) -> None:
+    def _learn(self, new: list[str]) -> None:
         parts, cores = [], set()
-        for raw in new:
-            word = raw.decode("utf-8", "surrogatepass")
+        for word in new:
             core = word.rstrip(string.punctuation)
             if not (self.by_letters and core.isalpha()):
-                self.known[raw] = self._ids(word)
+                self.known[word] = self._ids(word)
                 continue
             tail = word[len(core) :]
             if self.by_lower_case and core[0] < "\u0100":
                 core = core[0].lower() + core[1:]
-            parts.append((raw, core.encode("utf-8", "surrogatepass"), tail))
-            if parts[-1][1] not in self.known:
+            parts.append((word, core, tail))
+            if core not in self.known:
                 cores.add(core)
         if cores:
-            for core, ids in self._letters(list(cores)).items():
-                self.known[core.encode("utf-8", "surrogatepass")] = ids
+            self.known.update(self._letters(list(cores)))
         tails = {tail: self._ids(tail) for tail in {p[2] for p in parts}}
-        self.known.update([(raw, self.known[core] + tails[tail]) for raw, core, tail in parts])
+        self.known.update([(word, self.known[core] + tails[tail]) for word, core, tail in parts])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers; none for
         a null or empty text."""
         if not self.by_word:
             return [self._ids(t or "") for t in texts]
-        split = [t.encode("utf-8", "surrogatepass").split() if t else [] for t in texts]
-        kinds = set().union(*split)
+        split = pc.ascii_split_whitespace(pa.array([t or "" for t in texts], pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        kinds = words.dictionary.to_pandas().tolist()
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        self._learn([w for w in kinds if w not in self.known])
-        find = self.known.__getitem__
-        return [b"".join(map(find, own)) for own in split]
+            # Frequent words were met first.
+            self.known = dict(islice(self.known.items(), KNOWN_WORDS // 2))
+        # The ids of all distinct words in a row, and where each word's begin.
+        own = list(map(self.known.get, kinds))
+        new = [k for k, found in enumerate(own) if found is None]
+        self._learn([kinds[k] for k in new])
+        for k in new:
+            own[k] = self.known[kinds[k]]
+        ids = np.frombuffer(b"".join(own), "<u4")
+        size = np.fromiter(map(len, own), np.int64, len(own)) // 4
+        first = np.cumsum(size) - size
+        word = words.indices.to_numpy()
+        stops = np.r_[0, np.cumsum(size[word])]
+        at = np.repeat(first[word] - stops[:-1], size[word])
+        at += np.arange(len(at))
+        raw = ids[at].tobytes()
+        bounds = (4 * stops[split.offsets.to_numpy()]).tolist()
+        return [raw[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(path: str) -> TextEncoder:
+    """One encoder per process: the tasks that a Python worker runs one after
+    the other load the file once and share the known words."""
+    return TextEncoder(path)
