@@ -4,8 +4,9 @@ RFC 4180 quoting: fields holding the delimiter, a quote or a line break are
 quoted and quotes are doubled; values are never trimmed; a null is an empty
 field and an empty string a quoted empty field; UTF-8 throughout. Spark's
 `quoteAll` would also quote nulls and make them indistinguishable from empty
-strings, so it is left off. Multi-line records cannot be split, so a CSV file
-is read by one task; land CSV input as Parquet once and work from that.
+strings, so it is left off. A file whose fields may hold line breaks cannot be
+split and is read by one task; pass `multi_line=False` for files without such
+fields, which are then split over tasks.
 """
 
 from __future__ import annotations
@@ -54,11 +55,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, columns: list[str], multi_line: bool = True) -> DataFrame:
     """Read a CSV file or folder with every column as a nullable string (no
     schema inference). Columns are found by the names in the header, in any
     order; a missing one is an error."""
-    return spark.read.options(**READ_OPTIONS).csv(path).select(*[F.col(f"`{c}`") for c in columns])
+    text = spark.read.options(**READ_OPTIONS).option("multiLine", multi_line).csv(path)
+    return text.select(*[F.col(f"`{c}`") for c in columns])
 
 
 def read_csv_as(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -67,9 +69,9 @@ def read_csv_as(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in like.schema.fields])
 
 
-def read_listings_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_listings_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """A listing feed delivered as CSV: the declared columns as strings, typed
     date, timestamp and line columns, and missing-value tokens nulled."""
-    text = read_csv_text(spark, path, LISTINGS_SCHEMA.fieldNames())
+    text = read_csv_text(spark, path, LISTINGS_SCHEMA.fieldNames(), multi_line)
     typed = text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LISTINGS_SCHEMA.fields])
     return null_tokens(typed)

@@ -2,6 +2,8 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from shelfstar.sources.csv import read_csv_text
 
 
@@ -11,3 +13,16 @@ def test_columns_are_matched_by_the_header(spark, tmp_path):
     assert [tuple(r) for r in read_csv_text(spark, str(path), ["a", "b"]).collect()] == [("x, y", "1")]
     with pytest.raises(Exception, match="missing"):
         read_csv_text(spark, str(path), ["a", "missing"])
+
+
+def test_files_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n" + "".join(f'{i},"x, ""{i}"""\n' for i in range(2000)))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        whole, split = (read_csv_text(spark, str(tmp_path), ["b", "a"], multi_line=m) for m in (True, False))
+        tasks = [df.select(F.spark_partition_id()).distinct().count() for df in (whole, split)]
+        assert tasks[0] == 1 < tasks[1]
+        assert sorted(whole.collect()) == sorted(split.collect()) and split.count() == 2000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
