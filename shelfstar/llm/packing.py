@@ -25,8 +25,8 @@ from shelfstar.sources.storage import materialize
 
 # Ids in one shard of the index, about; one longer text is a shard of its own.
 SHARD_TOKENS = 2 << 20
-# Most telling terms of a seed that the index is asked for.
-QUERY_TERMS = 12
+# Terms in at least one of so many texts of a shard have a weight for every text.
+FREQUENT = 8
 K1, B = 1.2, 0.75
 
 _PIECE = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
@@ -94,19 +94,29 @@ class ShardIndex:
         norm = K1 * (1 - B + B * lengths[self.doc] / mean_length)
         self.weight = idf[term] * count * (K1 + 1) / (count + norm)
         self.first = np.searchsorted(term, np.arange(len(idf) + 1))
-        by_doc = np.lexsort((-self.weight, self.doc))
+        by_doc = np.argsort(self.doc, kind="stable")
         self.terms, self.own = term[by_doc], np.searchsorted(self.doc[by_doc], np.arange(len(texts) + 1))
         self.size = len(texts)
+        # Rows of weights add up faster than long lists of texts.
+        often = np.flatnonzero(np.diff(self.first) * FREQUENT >= len(texts))
+        self.row = np.full(len(idf), -1)
+        self.row[often] = np.arange(len(often))
+        self.rows = np.zeros((len(often), len(texts)), np.float32)
+        inside = self.row[term] >= 0
+        self.rows[self.row[term[inside]], self.doc[inside]] = self.weight[inside]
 
     def neighbours(self, seed: int) -> np.ndarray:
-        """Texts that share one of the seed's most telling terms, best first."""
-        query = self.terms[self.own[seed] : min(self.own[seed] + QUERY_TERMS, self.own[seed + 1])]
-        postings = [slice(self.first[t], self.first[t + 1]) for t in query.tolist()]
-        score = np.bincount(
-            np.concatenate([self.doc[p] for p in postings]),
-            np.concatenate([self.weight[p] for p in postings]),
-            self.size,
-        )
+        """Texts that share a term with the seed, best first by all its terms."""
+        query = self.terms[self.own[seed] : self.own[seed + 1]]
+        row = self.row[query]
+        score = self.rows[row[row >= 0]].sum(0)
+        postings = [slice(self.first[t], self.first[t + 1]) for t in query[row < 0].tolist()]
+        if postings:
+            score += np.bincount(
+                np.concatenate([self.doc[p] for p in postings]),
+                np.concatenate([self.weight[p] for p in postings]),
+                self.size,
+            )
         found = np.flatnonzero(score > 0)
         return found[np.argsort(-score[found], kind="stable")]
 
