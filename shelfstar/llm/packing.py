@@ -1,7 +1,7 @@
 """Training sequences of related texts, by lexical retrieval.
 
-Texts are tokenised once. A short MinHash of its ids places each text near
-those that use the same tokens, and the ordered corpus is cut into shards. Each
+Texts are tokenised once and put in an order in which texts of like weighted
+terms are near each other; the ordered corpus is cut into shards. Each
 shard has a BM25 inverted index with document frequencies of the whole corpus:
 a seed text asks it for the most similar unused texts, which fill the seed's
 window one after the other. The text that no longer fits is cut, and its rest
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfstar.llm.tokens import TextEncoder
+from shelfstar.llm.topics import K1, B, TopicOrder
 from shelfstar.llm.words import slices
 from shelfstar.sources.storage import materialize
 
@@ -27,32 +28,40 @@ from shelfstar.sources.storage import materialize
 SHARD_TOKENS = 2 << 20
 # Terms in at least one of so many texts of a shard have a weight for every text.
 FREQUENT = 8
-K1, B = 1.2, 0.75
+# Texts that the order is made from, about, and how many ids of each at most.
+SAMPLE_TEXTS, SAMPLE_IDS = 8192, 4096
 
 _PIECE = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 PIECES = ", ".join(f"{c} long" for c in _PIECE[:-1]) + ", ids binary"
 
 
 def _tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int) -> DataFrame:
-    """id, ids (unsigned 32-bit integers, the end id last) and two MinHashes."""
+    """id and ids (unsigned 32-bit integers, the end id last)."""
     encoder = TextEncoder(tokenizer)
     end = np.array([end_id], "<u4").tobytes()
-    size = max(encoder.tokenizer.get_vocab_size(), end_id + 1)
-    ranks = [np.random.default_rng(seed).permutation(size).astype(np.int32) for seed in (1, 2)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             raw = [ids + end for ids in encoder.encode(batch.column("text").to_pylist())]
-            flat = np.frombuffer(b"".join(raw), "<u4")
-            first = np.cumsum([0] + [len(r) // 4 for r in raw[:-1]])
-            yield pa.record_batch(
-                [batch.column("id"), pa.array(raw, pa.binary())]
-                + [pa.array(np.minimum.reduceat(rank[flat], first)) for rank in ranks],
-                ["id", "ids", "near1", "near2"],
-            )
+            yield pa.record_batch([batch.column("id"), pa.array(raw, pa.binary())], ["id", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(run, "id long, ids binary, near1 int, near2 int")
+    return rows.mapInArrow(run, "id long, ids binary")
+
+
+def by_topic(tokens: DataFrame, idf: np.ndarray, n_docs: int, mean_length: float) -> DataFrame:
+    """`tokens` with their place among all texts: columns leaf and along."""
+    sample = tokens.sample(min(1.0, SAMPLE_TEXTS / max(n_docs, 1)), seed=0)
+    sample = sample.select(F.substring("ids", 1, 4 * SAMPLE_IDS).alias("ids")).toArrow().column("ids")
+    order = TopicOrder.fit([np.frombuffer(raw.as_buffer(), "<u4") for raw in sample], idf, mean_length)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids"):
+            texts = [np.frombuffer(raw.as_buffer(), "<u4") for raw in batch.column("ids")]
+            places = map(pa.array, order.places(texts))
+            yield pa.record_batch([batch.column("id"), batch.column("ids"), *places], ["id", "ids", "leaf", "along"])
+
+    return tokens.mapInArrow(run, "id long, ids binary, leaf int, along float")
 
 
 def document_frequencies(tokens: DataFrame, size: int) -> tuple[np.ndarray, int, int]:
@@ -182,8 +191,8 @@ def pack(
         yield _batch(_powers_of_two(last, used))
 
     # The id comes last, so that many copies of one text are dealt over tasks.
-    order = ["near1", "near2", F.xxhash64("ids"), "id"]
-    ordered = tokens.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = ["leaf", "along", F.xxhash64("ids"), "id"]
+    ordered = by_topic(tokens, idf, n_docs, mean_length).repartitionByRange(*order).sortWithinPartitions(*order)
     return ordered.select("id", "ids").mapInArrow(run, PIECES).withColumnRenamed("id", id_col)
 
 
