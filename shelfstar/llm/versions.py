@@ -7,8 +7,10 @@ digests of the others from cells that hold a single one. If a table is too full
 to be peeled, the comparison is repeated with a larger one. Everything is SQL
 expressions on arrays within a row, so nothing is shuffled for it.
 
-A paragraph ends at a line break, and in long lines at some sentence ends that
-the text itself determines: an edit changes the paragraphs it touches only.
+A paragraph ends at a line break or sentence end. What is still long is cut where
+two neighbouring words, or characters of scripts without spaces, have a certain
+hash: an edit changes the paragraphs it touches only. Only a long run of letters
+and digits without anything between them stays whole.
 """
 
 from __future__ import annotations
@@ -16,7 +18,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BREAKS = r"\n+|(?<=[a-d][.!?])\s"
+BREAKS = r"""\n+|(?<=[.!?])\s+|(?<=[.!?]["')”’»])\s+|(?<=[。！？｡؟۔।])(?![。！？｡؟۔।])"""
+# Characters from which a paragraph is cut further, and after one in how many words.
+LONG = 200
+WORDS = 16
+# After anything but letters and digits, and after each letter from Thai on.
+_WORD_ENDS = r"(?<=[^\p{L}\p{M}\p{N}]|[\x{0E00}-\x{10FFFF}])(?!\z)"
 # Cells in each of the three parts of a fingerprint; a paragraph is in one cell
 # of each part.
 WIDTH = 4
@@ -31,7 +38,33 @@ RANGES = 256
 def digests(text: Column) -> Column:
     """Distinct 64-bit digests of the paragraphs; none for an empty text."""
     parts = F.filter(F.split(text, BREAKS), lambda p: p != "")
-    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
+    return F.array_distinct(
+        F.flatten(
+            F.transform(parts, lambda p: F.when(F.length(p) < LONG, F.array(F.xxhash64(p))).otherwise(_cut(p)))
+        )
+    )
+
+
+def _cut(part: Column) -> Column:
+    """Digests of the pieces of a long paragraph."""
+
+    def ends(words: Column) -> Column:
+        def is_end(k: Column) -> Column:
+            pair = F.xxhash64(F.get(words, k - 1), F.get(words, k))
+            return (k == F.size(words) - 1) | (F.pmod(pair, F.lit(WORDS)) == 0)
+
+        return F.filter(F.sequence(F.lit(0), F.size(words) - 1), is_end)
+
+    def pieces(both: Column) -> Column:
+        def digest(end: Column, k: Column) -> Column:
+            start = F.coalesce(F.get(both["ends"], k - 1), F.lit(-1)) + 1
+            return F.xxhash64(F.array_join(F.slice(both["words"], start + 1, end - start + 1), ""))
+
+        return F.transform(both["ends"], digest)
+
+    # One-element arrays, so that words and ends are found once.
+    both = F.transform(F.array(F.split(part, _WORD_ENDS)), lambda w: F.struct(w.alias("words"), ends(w).alias("ends")))
+    return F.flatten(F.transform(both, pieces))
 
 
 def _in_cell(key: str, cell: str, width: str) -> str:

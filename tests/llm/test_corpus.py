@@ -77,6 +77,25 @@ def test_fingerprints_recover_the_share_of_common_paragraphs(spark):
     assert versions.compare_versions(docs.limit(0), "doc_id", "text").count() == 0
 
 
+def test_texts_in_one_line_keep_most_of_their_likeness_when_edited(spark):
+    rng = random.Random(6)
+
+    def word():
+        return "".join(rng.choices("efghimnorst", k=5))
+
+    texts = [
+        " ".join(f"{word()} {word()} {word()} {word()}e." for _ in range(40)),
+        "".join("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(20)) + "。" for _ in range(40)),
+        "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(800)),
+        "|".join(word() for _ in range(300)),
+        " ".join(word() for _ in range(300)),
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in versions.compare_versions(docs, "doc_id", "text").collect():
+        assert 0.5 < r["near_edited"] < 0.95
+        assert r["near_next"] < 0.1
+
+
 def test_toxic_words_are_found_in_new_forms(spark):
     rng = random.Random(2)
     plain = ["river", "table", "window", "garden", "music", "paper"]
