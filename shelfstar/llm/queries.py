@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfstar.llm import exact_dedup, language_model, near_dedup, packing, pieces, token_files, toxicity, url_filter, versions, warc
+from shelfstar.llm import (
+    chat,
+    conversation_trie,
+    exact_dedup,
+    language_model,
+    lexical_search,
+    near_dedup,
+    packing,
+    pieces,
+    token_files,
+    toxicity,
+    url_filter,
+    versions,
+    warc,
+)
 from shelfstar.sources.storage import run_folder
 
 # The end of a document in token files and packed sequences.
@@ -33,6 +47,11 @@ def piece_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def lossless_tokenizer_file() -> str:
+    """The byte-level BPE in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
@@ -155,3 +174,26 @@ def piece_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
         F.length("decoded").cast("long").alias("decoded_chars"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that answer each benchmark item best by shared terms."""
+    folder = run_folder(spark, "lexical-search")
+    index = lexical_search.build_index(_table(spark, base_dir, "documents"), "doc_id", "text", f"{folder}/index")
+    found = lexical_search.search(index, _table(spark, base_dir, "benchmark"), "item_id", "text", 10, folder)
+    return found.withColumnRenamed("query_id", "item_id")
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Conversations (conv_id, turn, role, text) formatted for training and read back:
+    number of turns, digests of all turns and of the text under the loss mask, and
+    the lengths of that text and of the formatted conversation."""
+    path = lossless_tokenizer_file()
+    chats = chat.format_chats(turns, "conv_id", "turn", "role", "text", path)
+    return chat.chat_digests(chat.read_chats(chats, "conv_id", path), "conv_id")
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every beginning that conversations share, with the words that keeping it once
+    would save."""
+    return conversation_trie.prefix_trie(turns, conversations, run_folder(turns.sparkSession, "conversation-trie"))

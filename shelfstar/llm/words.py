@@ -17,8 +17,10 @@ import pyarrow.compute as pc
 SLICE_BYTES = 4 << 20
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut into runs of rows whose `column` holds about SLICE_BYTES."""
+def slices(
+    batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The batches cut into runs of rows whose `column` holds about `limit` bytes."""
     for batch in batches:
         lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(
             zero_copy_only=False
@@ -27,7 +29,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         start = 0
         while start < batch.num_rows:
             done = ends[start - 1] if start else 0
-            stop = max(int(np.searchsorted(ends, done + SLICE_BYTES, "right")), start + 1)
+            stop = max(int(np.searchsorted(ends, done + limit, "right")), start + 1)
             yield batch.slice(start, stop - start)
             start = stop
 
