@@ -18,9 +18,11 @@ from shelfstar.operators import analytics as A
 from shelfstar.operators import cleaning as C
 from shelfstar.operators import quality as Q
 from shelfstar.operators.dedup import assert_unique, dedup_products as _dedup_products
+from shelfstar.plans import refresh as R
 from shelfstar.plans import star as S
 from shelfstar.sources.listings import read_listings
-from shelfstar.sources.storage import materialize, run_folder
+from shelfstar.sources.published import Warehouse
+from shelfstar.sources.storage import materialize, path_exists, run_folder
 from shelfstar.sources.warehouse import latest_snapshot, read_table
 
 
@@ -277,9 +279,12 @@ def build_bridge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_fact_snapshot(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the dated fact snapshot to its partition in `out_dir` (a new folder
-    by default), leaving other dates as they are, and return what was written."""
+    by default), leaving other dates as they are, and return what was written.
+    Categories that the warehouse there lacks are added to it first."""
     out = out_dir or run_folder(spark, "fact-snapshot")
-    return S.write_fact(_star(spark, base_dir, out), out)
+    star = _star(spark, base_dir, out)
+    S.add_categories(star.dim_category, f"{out}/dim_category")
+    return S.write_fact(star, out)
 
 
 # ------------------------------------------------------------------ analytics
@@ -572,19 +577,43 @@ def product_dim_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_snapshot_load(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load every feed day on top of the stored warehouse; days the stored
-    fact already holds are skipped."""
+    fact already holds are skipped. Loading into an `out_dir` that was used before
+    goes on from its categories and skips its days, too."""
     from shelfstar.plans.incremental import daily_snapshot_load as load_days
 
-    stored = table(spark, base_dir, "wh_snapshot")
-    stored_dates = [r[0] for r in stored.select("ingestion_date").distinct().collect()]
     out = out_dir or run_folder(spark, "daily-load")
-    return load_days(
-        listings(spark, base_dir),
-        _cat(spark, base_dir),
-        stored_dates,
-        f"{out}/fact_product_snapshot",
-        f"{out}/dim_category",
-    )
+    fact, categories = f"{out}/fact_product_snapshot", f"{out}/dim_category"
+    snapshots = [table(spark, base_dir, "wh_snapshot")]
+    if path_exists(spark, fact):
+        snapshots.append(spark.read.parquet(fact))
+    # One row per day.
+    dates = {r[0] for s in snapshots for r in s.select("ingestion_date").distinct().collect()}
+    return load_days(listings(spark, base_dir), _cat(spark, base_dir), sorted(dates - {None}), fact, categories)
+
+
+def _published(spark: SparkSession, base_dir: str, root: str) -> Warehouse:
+    """The warehouse published in `root`; at first a copy of the stored tables."""
+    tables = warehouse_tables(spark, base_dir)
+    names = {R.CATEGORIES: "wh_category", R.PRODUCTS: "wh_product", R.BRIDGE: "wh_bridge", R.FACTS: "wh_snapshot"}
+    return R.open_or_adopt(spark, root, {name: tables[stored] for name, stored in names.items()})
+
+
+def warehouse_refresh(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring categories, products, bridge and facts up to date with the feed in one
+    run and report every snapshot date. The warehouse is published in `out_dir` (a
+    new folder by default), where the next run goes on from it."""
+    out = out_dir or run_folder(spark, "warehouse-refresh")
+    before = _published(spark, base_dir, out)
+    raw = read_listings(spark, _path(base_dir, "listings"), keep_original=True)
+    return R.refresh_report(before, R.refresh(raw, before, run_folder(spark, "refresh-work")))
+
+
+def category_key_reassign(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Number the categories in use without gaps, rewrite bridge and facts with the
+    new keys, publish all of it in `out_dir` (a new folder by default) and return
+    which key became which."""
+    out = out_dir or run_folder(spark, "category-keys")
+    return R.reassign_keys(_published(spark, base_dir, out)).read(R.KEY_CHANGES)
 
 
 # ------------------------------------------------------------------ streams

@@ -31,13 +31,15 @@ def _true(c: Column) -> Column:
 # ---------------------------------------------------------------- listing rules
 
 
-def quarantine_rules(max_levels: int = H.MAX_LEVELS) -> list[tuple[str, Column]]:
+def quarantine_rules(max_levels: int | None = H.MAX_LEVELS) -> list[tuple[str, Column]]:
     """The star build's rejection rules, in reporting order, as (name,
-    condition) over `parse_listings` output."""
+    condition) over `parse_listings` output. Without `max_levels` no category is
+    too deep."""
     sell, lst = F.col("discounted_price_num"), F.col("actual_price_num")
     disc = F.col("discount_num")
     rating = F.col("rating_num")
     n = F.size("segments")
+    depth = [("too_deep", n > F.lit(max_levels))] if max_levels else []
     return [
         ("missing_id", is_blank(F.col("product_id"))),
         ("missing_name", is_blank(F.col("product_name"))),
@@ -49,7 +51,7 @@ def quarantine_rules(max_levels: int = H.MAX_LEVELS) -> list[tuple[str, Column]]
         ("count_parse", F.col("rating_count_failed")),
         ("discount_width", F.abs(disc) >= F.lit(DISCOUNT_WIDTH_LIMIT)),
         ("empty_category", n == 0),
-        ("too_deep", n > F.lit(max_levels)),
+        *depth,
     ]
 
 
@@ -59,8 +61,8 @@ def broken_rules(rules: Iterable[tuple[str, Column]] | None = None) -> Column:
     return names_where(rules)
 
 
-def with_broken(parsed: DataFrame) -> DataFrame:
-    return parsed.withColumn("broken", broken_rules())
+def with_broken(parsed: DataFrame, max_levels: int | None = H.MAX_LEVELS) -> DataFrame:
+    return parsed.withColumn("broken", broken_rules(quarantine_rules(max_levels)))
 
 
 def quarantined(flagged: DataFrame) -> DataFrame:

@@ -94,7 +94,8 @@ def test_daily_load_is_idempotent_and_keeps_stored_keys(spark, sf_small):
     assert sorted(first) == sorted(second)
     skipped_dates = sorted({r.ingestion_date for r in first})[:3]
     third = daily_snapshot_load(raw, cat, skipped_dates, f"{out}/fact", f"{out}/dim").collect()
-    assert sorted(third) == sorted(first)
+    assert sorted(third) == sorted(r for r in first if r.ingestion_date not in skipped_dates)
+    assert spark.read.parquet(f"{out}/fact").count() == len(first)
     merged = category_key_extend(flagged_rows(raw), cat)
     again = category_key_extend(flagged_rows(raw), merged.drop("is_new"))
     assert again.where("is_new").count() == 0
