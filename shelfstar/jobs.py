@@ -533,12 +533,12 @@ def table_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return summary(star, show=True)
 
 
-def csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The four star tables written as headered CSV folders, rows written per table."""
+def csv_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The four star tables written as headered CSV folders in `out_dir` (a new
+    folder by default), rows written per table."""
     from shelfstar.plans.export import csv_export as export
 
-    star, out = _materialized_star(spark, base_dir, "csv-export")
-    return export(star, f"{out}/csv")
+    return export(_star(spark, base_dir), out_dir or f"{run_folder(spark, 'csv-export')}/csv")
 
 
 # ------------------------------------------------------------------ loads

@@ -1,18 +1,24 @@
 """Headered CSV hand-off files in one dialect for writing and reading.
 
-RFC 4180 quoting: fields holding the delimiter, a quote or a line break are
-quoted and quotes are doubled; values are never trimmed; a null is an empty
-field and an empty string a quoted empty field; UTF-8 throughout. Spark's
-`quoteAll` would also quote nulls and make them indistinguishable from empty
-strings, so it is left off. A file whose fields may hold line breaks cannot be
-split and is read by one task; pass `multi_line=False` for files without such
-fields, which are then split over tasks.
+RFC 4180 quoting: fields holding the delimiter, a quote, a pipe or a line break,
+or white space at an edge, are quoted and quotes are doubled; values are never
+trimmed; a null is an empty field and an empty string a quoted empty field; UTF-8
+throughout. Spark's own writer quotes either fewer fields or nulls as well, so lines
+are put together here and written as text. A file whose fields may hold line breaks
+cannot be split and is read by one task; pass `multi_line=False` for files without
+such fields, which are then split over tasks.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+import re
+from collections import defaultdict
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
 from shelfstar.sources.listings import null_tokens
 from shelfstar.sources.schemas import LISTINGS_SCHEMA
@@ -20,18 +26,9 @@ from shelfstar.sources.schemas import LISTINGS_SCHEMA
 # Timestamps keep microseconds and their UTC offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
-WRITE_OPTIONS = {
-    "header": "true",
-    "quote": '"',
-    "escape": '"',
-    "quoteAll": "false",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
-    "emptyValue": '""',
-    "encoding": "UTF-8",
-    "timestampFormat": TIMESTAMP_FORMAT,
-}
+# Fields that are quoted: those with the delimiter, a quote, a pipe or a line break,
+# with white space at an edge, and empty strings, which nulls are not.
+QUOTED = r'[,"|\r\n]|^[\s\p{Z}]|[\s\p{Z}]\z|^\z'
 
 # On reading, an unquoted empty field maps to the NUL marker and from there to
 # null, while a quoted empty field stays an empty string.
@@ -50,9 +47,29 @@ READ_OPTIONS = {
 }
 
 
+def _field(value: Column) -> Column:
+    """A text as it stands in a line; a null is an empty field."""
+    quoted = F.concat(F.lit('"'), F.replace(value, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.coalesce(F.when(value.rlike(QUOTED), quoted).otherwise(value), F.lit(""))
+
+
+def _text(df: DataFrame, name: str) -> Column:
+    value = F.col(f"`{name}`")
+    is_time = isinstance(df.schema[name].dataType, TimestampType)
+    return F.date_format(value, TIMESTAMP_FORMAT) if is_time else value.cast("string")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` as a headered CSV folder, replacing earlier output."""
-    df.write.mode("overwrite").options(**WRITE_OPTIONS).csv(path)
+    """Write `df` as a folder of CSV files that each begin with a header, replacing
+    earlier output. An empty table is one file with a header only."""
+    header = df.sparkSession.range(1).select(F.concat_ws(",", *[_field(F.lit(c)) for c in df.columns]))
+    names = F.lit(header.first()[0])
+    line = F.concat_ws(",", *[_field(_text(df, c)) for c in df.columns])
+    # Numbers restart in the lower 33 bits with every task, and a task writes one file.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    lines = df.select(F.when(first, F.concat(names, F.lit("\n"), line)).otherwise(line).alias("line"))
+    writer = (lines if not df.isEmpty() else header).write.mode("overwrite").option("maxRecordsPerFile", 0)
+    writer.text(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, columns: list[str], multi_line: bool = True) -> DataFrame:
@@ -75,3 +92,55 @@ def read_listings_csv(spark: SparkSession, path: str, multi_line: bool = True) -
     text = read_csv_text(spark, path, LISTINGS_SCHEMA.fieldNames(), multi_line)
     typed = text.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in LISTINGS_SCHEMA.fields])
     return null_tokens(typed)
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first line of a file; none if the file is empty."""
+    jvm = spark._jvm
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    stream = file.getFileSystem(spark._jsc.hadoopConfiguration()).open(file)
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+    try:
+        text = lines.readLine() or ""
+        while text.count('"') % 2 and (more := lines.readLine()) is not None:
+            text += "\n" + more
+    finally:
+        lines.close()
+    return next(csv.reader([text.removeprefix("\ufeff")]), [])
+
+
+def read_csv_files(spark: SparkSession, path: str, columns: list[str], multi_line: bool = True) -> DataFrame:
+    """All CSV files at `path` (a file, folder or pattern), whose headers may differ:
+    `columns` as strings, found by name in each file, and `line_order`, which orders
+    the rows by file name and line. Other columns are ignored; a file that lacks one
+    of `columns` is an error, an empty one has no rows.
+
+    Files with the same header are read together."""
+    by_header = defaultdict(list)
+    for uri in sorted(spark.read.text(path).inputFiles()):
+        file = unquote(uri)
+        header = _header(spark, file)
+        missing = [c for c in columns if c not in header]
+        if header and missing:
+            raise ValueError(f"{file} lacks the columns {', '.join(missing)}")
+        if header:
+            by_header[tuple(header)].append(file)
+    order = "struct(_metadata.file_path AS file, _metadata.file_block_start AS block, monotonically_increasing_id() AS line)"
+    parts = []
+    for header, files in by_header.items():
+        places = [f"c{n}" for n in range(len(header))]
+        text = (
+            spark.read.options(**READ_OPTIONS)
+            .option("multiLine", multi_line)
+            .schema(", ".join(f"{p} string" for p in places))
+            .csv([re.sub(r"([\[\]{}*?\\])", r"\\\1", f) for f in files])
+        )
+        own = [F.col(places[header.index(c)]).alias(c) for c in columns]
+        parts.append(text.select(*own, F.expr(order).alias("line_order")))
+    if not parts:
+        types = ", ".join(f"`{c}` string" for c in columns)
+        return spark.createDataFrame([], f"{types}, line_order struct<file: string, block: bigint, line: bigint>")
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
+    return rows

@@ -1,10 +1,15 @@
-"""CSV columns are found by name."""
+"""CSV columns are found by name, and fields come back as they were written."""
+
+import csv
 
 import pytest
 
 from pyspark.sql import functions as F
 
-from shelfstar.sources.csv import read_csv_text
+from shelfstar.plans.csv_import import import_scraped_csv
+from shelfstar.sources.csv import read_csv_as, read_csv_text, write_csv
+from shelfstar.sources.schemas import LISTING_TEXT_COLUMNS
+from tests.rows import listing
 
 
 def test_columns_are_matched_by_the_header(spark, tmp_path):
@@ -26,3 +31,48 @@ def test_files_without_line_breaks_in_fields_can_be_split(spark, tmp_path):
         assert sorted(whole.collect()) == sorted(split.collect()) and split.count() == 2000
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+
+
+def test_fields_are_quoted_one_by_one(spark, tmp_path):
+    # Made-up fields with everything that needs quotes, and some that do not.
+    rows = [("a|b", " x", "y\t", "a,b"), (None, "", "plain text", 'say "hi"'), ("₹ é", "l1\nl2", " é", "x\r")]
+    made = spark.createDataFrame(rows, 'a string, `b,c` string, d string, e string').coalesce(1)
+    write_csv(made, str(tmp_path / "out"))
+    (file,) = (tmp_path / "out").glob("part-*")
+    assert file.read_bytes().decode() == (
+        'a,"b,c",d,e\n'
+        '"a|b"," x","y\t","a,b"\n'
+        ',"",plain text,"say ""hi"""\n'
+        '₹ é,"l1\nl2"," é","x\r"\n'
+    )
+    assert read_csv_as(spark, str(tmp_path / "out"), made).collect() == made.collect()
+    write_csv(made.limit(0), str(tmp_path / "empty"))
+    assert read_csv_as(spark, str(tmp_path / "empty"), made).count() == 0
+
+
+def _csv(path, header, rows):
+    with path.open("w", newline="", encoding="utf-8") as file:
+        writer = csv.writer(file)
+        writer.writerow(header)
+        writer.writerows([[row.get(c, "") for c in header] for row in rows])
+
+
+def test_scraped_files_with_different_headers_are_imported(spark, tmp_path):
+    folder = tmp_path / "scraped files"
+    folder.mkdir()
+    row = dict(zip(LISTING_TEXT_COLUMNS, listing(1, "Q1", "first", "A|B")))
+    header = list(LISTING_TEXT_COLUMNS)
+    deep = row | {"product_id": "Q2", "category": "1|2|3|4|5|6|7|8", "product_name": 'a "b", c|d\né '}
+    _csv(folder / "a.csv", ["extra", *header[::-1]], [row, deep])
+    unpriced = row | {"product_id": "Q3", "actual_price": "N/A", "category": "|".join("abcdefghij")}
+    _csv(folder / "b.csv", header, [row | {"product_name": "later"}, unpriced])
+    (folder / "c.csv").write_text("")
+    found = {r["product_id"]: r for r in import_scraped_csv(spark, str(folder), str(tmp_path / "out")).collect()}
+    assert found.keys() == {"Q1", "Q2"}
+    assert found["Q1"]["product_name"] == "first" and found["Q1"]["levels"] == ["A", "B"] + [None] * 8
+    assert found["Q2"]["product_name"] == deep["product_name"] and found["Q2"]["levels"] == [*"12345678", None, None]
+    (rejected,) = spark.read.parquet(str(tmp_path / "out" / "rejected")).collect()
+    assert (rejected["product_id"], rejected["actual_price"], rejected["broken"]) == ("Q3", "N/A", ["price_missing"])
+    _csv(folder / "d.csv", header[1:], [row])
+    with pytest.raises(ValueError, match="d.csv lacks the columns product_id"):
+        import_scraped_csv(spark, str(folder), str(tmp_path / "none"))
