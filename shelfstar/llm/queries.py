@@ -66,7 +66,7 @@ def exact_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     largest doc_id. Starts a new digest index, so every text is new."""
     folder = run_folder(spark, "exact-dedup")
     found = exact_dedup.deduplicate(
-        _table(spark, base_dir, "documents"), "doc_id", "text", f"{folder}/index", folder
+        _table(spark, base_dir, "documents"), "doc_id", "text", f"{folder}/index", folder, "documents"
     )
     return found.select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")

@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pytest
 
-from shelfstar.llm.exact_dedup import deduplicate
+from shelfstar.llm.exact_dedup import DigestIndex, deduplicate
 from shelfstar.llm.gray_index import GrayIndex, gray_rank
 from shelfstar.llm.near_dedup import links, near_duplicates, simhash
 
@@ -16,15 +16,32 @@ def test_largest_id_of_equal_texts_stays_and_later_batches_are_known(spark, tmp_
     rows = [(1, "a", "x", 1), (5, "a", "y", 1), (3, "A", None, 2), (4, None, "", 3), (2, "", "", 3), (7, "b", "", 0), (7, "b", "", 0), (None, "c", "", 0)]
     docs = spark.createDataFrame(rows, SCHEMA)
     index = str(tmp_path / "index")
-    found = deduplicate(docs, "doc_id", "text", index, str(tmp_path / "1")).collect()
+    found = deduplicate(docs, "doc_id", "text", index, str(tmp_path / "1"), "first").collect()
     assert len(found) == len(rows)
     kept = sorted((r["doc_id"] or 0, r["group_size"]) for r in found if r["kept"])
     assert kept == [(0, 1), (3, 1), (4, 2), (5, 2), (7, 2)]
     again = spark.createDataFrame([(9, "a", "", 0), (10, "new", "", 0)], SCHEMA)
-    later = {r["doc_id"]: r for r in deduplicate(again, "doc_id", "text", index, str(tmp_path / "2")).collect()}
+    later = {r["doc_id"]: r for r in deduplicate(again, "doc_id", "text", index, str(tmp_path / "2"), "second").collect()}
     assert (later[9]["kept"], later[9]["keep_id"]) == (False, 5)
     assert later[10]["kept"]
-    assert deduplicate(docs.limit(0), "doc_id", "text", index, str(tmp_path / "3")).count() == 0
+    assert deduplicate(docs.limit(0), "doc_id", "text", index, str(tmp_path / "3"), "third").count() == 0
+
+
+def test_a_batch_that_runs_again_gets_the_same_rows(spark, tmp_path):
+    index = str(tmp_path / "index")
+
+    def run(batch, rows, attempt):
+        docs = spark.createDataFrame(rows, "id long, text string").repartition(attempt)
+        found = deduplicate(docs, "id", "text", index, str(tmp_path / f"{batch}-{attempt}"), batch)
+        return sorted((r["id"], r["keep_id"], r["kept"]) for r in found.collect())
+
+    first, second = [(1, "a"), (2, "a"), (3, "b")], [(4, "a"), (5, "c"), (6, "c")]
+    expected = [(4, 2, False), (5, 6, False), (6, 6, True)]
+    assert run("first", first, 1) == run("first", first, 2) == [(1, 2, False), (2, 2, True), (3, 3, True)]
+    assert run("second", second, 1) == run("second", second, 3) == expected
+    # The first batch is not held against what came after it.
+    assert run("first", first, 3) == [(1, 2, False), (2, 2, True), (3, 3, True)]
+    assert DigestIndex(spark, index, "struct<id:bigint,row:bigint>").read().count() == 3
 
 
 def _components(codes: list[int], distance: int) -> list[int]:
