@@ -38,7 +38,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     folder = run_folder(spark, "drop-exact-copies")
     rows, number = tag_rows(docs, f"{folder}/rows")
     keys = rows.select(F.struct("doc_id", number).alias("id"), "text")
-    found = exact_dedup.deduplicate(keys, "id", "text", f"{folder}/index", folder)
+    found = exact_dedup.deduplicate(keys, "id", "text", f"{folder}/index", folder, "documents")
     dropped = found.where("NOT kept").select(F.col(f"id.{number}"))
     return rows.join(dropped, number, "left_anti").drop(number)
 
