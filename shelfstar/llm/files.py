@@ -10,7 +10,16 @@ from pyarrow import fs
 
 def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a URI as Spark writes it, or of a plain path."""
-    return fs.FileSystem.from_uri(re.sub(r"^file:/(?!/)", "file:///", uri))
+    uri = re.sub(r"^file:/(?!/)", "file:///", uri)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
+
+
+def write_flat_array(uri: str, values: np.ndarray) -> None:
+    """Write an array as a flat file, in a folder that is made if needed."""
+    store, path = open_store(uri)
+    store.create_dir(path.rpartition("/")[0])
+    with store.open_output_stream(path) as file:
+        file.write(np.ascontiguousarray(values).data)
 
 
 def flat_array(uri: str, dtype: str) -> np.ndarray:

@@ -84,7 +84,8 @@ def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
 def toxicity_model(spark: SparkSession, base_dir: str) -> toxicity.ToxicityModel:
     """Trained on the labelled documents but for a held-out quarter of the ids."""
     docs, labels = _table(spark, base_dir, "documents"), _table(spark, base_dir, "labels")
-    return toxicity.train(docs, labels.where(_remainder("doc_id", 4) != 2), "doc_id", "text", "toxic")
+    known = labels.where(_remainder("doc_id", 4) != 2)
+    return toxicity.train(docs, known, "doc_id", "text", "toxic", run_folder(spark, "toxicity-model"))
 
 
 def toxic_documents(spark: SparkSession, base_dir: str) -> DataFrame:

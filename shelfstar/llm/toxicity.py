@@ -15,13 +15,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfstar.llm.files import flat_array, write_flat_array
 from shelfstar.llm.words import coded_words, slices, words
 
 ORDER = 8  # bytes that one count spans; eight fit an unsigned 64-bit integer
@@ -33,6 +34,8 @@ KNOWN_WORDS = 400_000
 # Labelled rows used for training at most, chosen by a hash of their id.
 TRAINING_ROWS = 50_000
 
+FEATURES = ["whole", "telling", "largest", "largest_three"]
+
 _START = b"\n" * (ORDER - 1)  # white space, so never part of a word
 _END = b" "
 
@@ -64,6 +67,16 @@ class SpellingModel:
     contexts: np.ndarray
     context_ratio: np.ndarray
     known: dict[bytes, float] = field(default_factory=dict)  # words looked up before
+    folder: str = ""  # where the arrays are stored
+
+    def store(self, folder: str) -> SpellingModel:
+        """The same model, backed by files in `folder`: tasks get its name only."""
+        for name, _ in _ARRAYS:
+            write_flat_array(f"{folder}/{name}", getattr(self, name))
+        return stored_model(folder)
+
+    def __reduce__(self):
+        return stored_model, (self.folder,)
 
     @classmethod
     def fit(cls, span: np.ndarray, ordinary: np.ndarray, toxic: np.ndarray) -> SpellingModel:
@@ -91,9 +104,9 @@ class SpellingModel:
         return np.bincount(word, ratio, len(distinct))
 
     def features(self, texts: list[str | None]) -> np.ndarray:
-        """Per text the sum of its telling words' log-ratios over the number of
-        its words, the largest log-ratio, and the mean of the largest three;
-        zeros for a text without words."""
+        """Per text the sum of its words' log-ratios over their number; the same sum
+        over its different telling words only; the largest log-ratio; and the mean of
+        the largest three. Zeros for a text without words."""
         split = [words(t) for t in texts]
         kinds = [set(own) for own in split]
         new = list(set().union(*kinds).difference(self.known))
@@ -101,15 +114,26 @@ class SpellingModel:
             self.known.clear()
             new = list(set().union(*kinds))
         self.known.update(zip(new, self.words(new).tolist()))
-        out = np.zeros((len(texts), 3))
+        out = np.zeros((len(texts), len(FEATURES)))
         for k, (own, kind) in enumerate(zip(split, kinds)):
             if kind:
                 ratio = np.fromiter(map(self.known.__getitem__, kind), float, len(kind))
                 most = np.sort(np.partition(ratio, -3)[-3:]) if len(ratio) > 3 else np.sort(ratio)
-                out[k] = np.sort(ratio[ratio > TELLING]).sum() / len(own), most[-1], most.sum() / 3
+                whole = np.fromiter(map(self.known.__getitem__, own), float, len(own)).mean()
+                out[k] = whole, np.sort(ratio[ratio > TELLING]).sum() / len(own), most[-1], most.sum() / 3
         return out
 
 
+_ARRAYS = (("spans", "<u8"), ("span_ratio", "<f4"), ("contexts", "<u8"), ("context_ratio", "<f4"))
+
+
+@lru_cache(maxsize=2)
+def stored_model(folder: str) -> SpellingModel:
+    """One model per process: the tasks that a worker runs one after the other share
+    the words looked up."""
+    return SpellingModel(*[flat_array(f"{folder}/{name}", kind) for name, kind in _ARRAYS], folder=folder)
+
+
 def _once(codes: np.ndarray, counts: np.ndarray, distinct: int) -> tuple[np.ndarray, np.ndarray]:
     """Each different word of each text once: position of the text, code of the word."""
     text = np.repeat(np.arange(len(counts)), counts)
@@ -182,10 +206,11 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-2) -> np.ndarray:
 
 
 def train(
-    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str,
+    docs: DataFrame, labels: DataFrame, id_col: str, text_col: str, label_col: str, folder: str,
     max_rows: int = TRAINING_ROWS,
 ) -> ToxicityModel:
-    """Fit on the texts whose id has a label (0 or 1) in `labels`.
+    """Fit on the texts whose id has a label (0 or 1) in `labels`, and write the
+    model to `folder`.
 
     At most `max_rows` labelled ids are used, chosen by a hash of the id, so the
     label table that is broadcast and the counts that reach the driver are
@@ -230,7 +255,9 @@ def train(
     halves = []
     for k in (0, 2):
         seen = counts[k] + counts[k + 1] > 0
-        halves.append(SpellingModel.fit(span[seen], counts[k][seen], counts[k + 1][seen]))
+        half = SpellingModel.fit(span[seen], counts[k][seen], counts[k + 1][seen])
+        halves.append(half.store(f"{folder}/half-{k // 2}"))
+        del half
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -238,30 +265,28 @@ def train(
             texts = batch.column("text").to_pylist()
             found = np.where(own[:, None] == 1, halves[0].features(texts), halves[1].features(texts))
             yield pa.record_batch(
-                [*(pa.array(x) for x in found.T), batch.column("label")], ["x0", "x1", "x2", "label"]
+                [*(pa.array(x) for x in found.T), batch.column("label")], [*FEATURES, "label"]
             )
 
-    sample = (
-        texts.mapInArrow(features, "x0 double, x1 double, x2 double, label int")
-        .toPandas().sort_values(["label", "x0", "x1", "x2"])
-    )
-    halves.clear()
-    spelling = SpellingModel.fit(span, counts[0] + counts[2], counts[1] + counts[3])
+    schema = "".join(f"{name} double, " for name in FEATURES) + "label int"
+    sample = texts.mapInArrow(features, schema).toPandas().sort_values(["label", *FEATURES])
+    spelling = SpellingModel.fit(span, counts[0] + counts[2], counts[1] + counts[3]).store(f"{folder}/all")
     toxic = sample["label"].to_numpy() == 1
     if not toxic.any() or toxic.all():
         certain = 30.0 if toxic.any() else -30.0
-        return ToxicityModel(spelling, np.array([certain, 0, 0, 0]))
-    return ToxicityModel(spelling, _logistic(sample[["x0", "x1", "x2"]].to_numpy(), toxic * 1.0))
+        return ToxicityModel(spelling, np.r_[certain, np.zeros(len(FEATURES))])
+    return ToxicityModel(spelling, _logistic(sample[FEATURES].to_numpy(), toxic * 1.0))
 
 
 def scores(docs: DataFrame, text_col: str, model: ToxicityModel, name: str = "score") -> DataFrame:
     """`docs` with column `name`: the probability, 0 to 1, that a text is toxic.
-    A null or blank text gets the score of a text without any telling word."""
-    judge = F.pandas_udf(lambda text: pd.Series(_in_slices(text, model)), "double")
+    A null or blank text gets the score of a text without any telling word; an empty
+    table stays empty; a column that has the name already is replaced."""
+    judge = F.arrow_udf(lambda text: _in_slices(text, model), "double")
     return docs.withColumn(name, judge(F.col(text_col)))
 
 
-def _in_slices(text: pd.Series, model: ToxicityModel) -> np.ndarray:
-    batch = pa.record_batch([pa.array(text, pa.string(), from_pandas=True)], ["text"])
+def _in_slices(text: pa.Array, model: ToxicityModel) -> pa.Array:
+    batch = pa.record_batch([text], ["text"])
     parts = [model.score(s.column("text").to_pylist()) for s in slices([batch], "text")]
-    return np.concatenate(parts) if parts else np.zeros(0)
+    return pa.array(np.concatenate(parts) if parts else np.zeros(0))

@@ -96,7 +96,7 @@ def test_texts_in_one_line_keep_most_of_their_likeness_when_edited(spark):
         assert r["near_next"] < 0.1
 
 
-def test_toxic_words_are_found_in_new_forms(spark):
+def test_toxic_words_are_found_in_new_forms(spark, tmp_path):
     rng = random.Random(2)
     plain = ["river", "table", "window", "garden", "music", "paper"]
     rows, labels = [], []
@@ -107,11 +107,13 @@ def test_toxic_words_are_found_in_new_forms(spark):
         rows.append((k, " ".join(own)))
         labels.append((k, int(k % 4 == 0)))
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), "doc_id", "text", "toxic")
-    new = [("river grumbloed table",), ("garden music paper",), (None,), ("",)]
+    model = toxicity.train(docs, spark.createDataFrame(labels, "doc_id long, toxic int"), "doc_id", "text", "toxic", str(tmp_path / "1"))
+    long = " ".join(rng.choices(plain, k=60_000))
+    new = [("river grumbloed table",), ("garden music paper",), (None,), ("",), (long,)]
     score = [r["score"] for r in toxicity.scores(spark.createDataFrame(new, "text string"), "text", model).collect()]
     assert score[0] > 0.5 > max(score[1:])
-    none = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"), "doc_id", "text", "toxic")
+    assert toxicity.scores(docs.limit(0), "text", model).count() == 0
+    none = toxicity.train(docs, spark.createDataFrame([], "doc_id long, toxic int"), "doc_id", "text", "toxic", str(tmp_path / "2"))
     assert none.score(["anything"])[0] < 0.01
 
 
