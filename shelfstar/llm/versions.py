@@ -15,6 +15,8 @@ and digits without anything between them stays whole.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +33,10 @@ ROUNDS = 8
 # Larger tables are split by digest into tables for about this many paragraphs,
 # which keeps the work in proportion to the text.
 TABLE_PARAGRAPHS = 24
-# Ranges of ids in which neighbouring documents are looked up.
-RANGES = 256
+# Neighbouring documents are looked up in ranges of ids of about this many rows. From
+# MOST_RANGES on, ranges grow instead: their limits are part of every task.
+RANGE_ROWS = 1000
+MOST_RANGES = 1 << 16
 
 
 def digests(text: Column) -> Column:
@@ -67,17 +71,20 @@ def _cut(part: Column) -> Column:
     return F.flatten(F.transform(both, pieces))
 
 
-def _in_cell(key: str, cell: str, width: str) -> str:
-    """Whether a digest is in a cell, by the bits for the cell's part."""
-    return f"pmod(shiftright({key}, CAST(21 * ({cell} DIV {width}) AS INT)), {width}) = {cell} % {width}"
+def _at(key: str, width: str) -> str:
+    """The three cells of a digest, one in each part of the table."""
+    return f"""array(CAST(pmod({key}, {width}) AS INT), CAST({width} + pmod(shiftright({key}, 21), {width}) AS INT),
+        CAST(2 * {width} + pmod(shiftright({key}, 42), {width}) AS INT))"""
 
 
 def _table(keys: str, width: str) -> str:
-    """Cells with the number of digests, their XOR and that of their checks."""
-    return f"""transform(sequence(0, CAST(3 * {width} - 1 AS INT)), i -> aggregate({keys},
+    """Cells with the number of digests, their XOR and that of their checks. The
+    cells of each digest are looked up once, in an array of one element."""
+    placed = f"transform({keys}, k -> named_struct('key', k, 'check', hash(k), 'at', {_at('k', width)}))"
+    return f"""transform(array({placed}), p -> transform(sequence(0, CAST(3 * {width} - 1 AS INT)), i -> aggregate(p,
         named_struct('n', 0, 'key', 0L, 'check', 0),
-        (s, k) -> if({_in_cell('k', 'i', width)},
-            named_struct('n', s.n + 1, 'key', s.key ^ k, 'check', s.check ^ hash(k)), s)))"""
+        (s, k) -> if(array_contains(k.at, i),
+            named_struct('n', s.n + 1, 'key', s.key ^ k.key, 'check', s.check ^ k.check), s))))[0]"""
 
 
 def _subtract(a: str, b: str) -> str:
@@ -87,14 +94,16 @@ def _subtract(a: str, b: str) -> str:
 
 def _peel(table: str, width: str) -> str:
     """Number of digests recovered from a difference of tables; null if some are left."""
-    single = """array_distinct(transform(
-        filter(s.cells, c -> abs(c.n) = 1 AND c.check = hash(c.key)), c -> struct(c.n AS n, c.key AS key)))"""
-    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {table}, 'found', 0),
-        (s, r) -> transform(array({single}), p -> named_struct(
+    single = f"""transform(array_distinct(transform(
+        filter(s.cells, c -> abs(c.n) = 1 AND c.check = hash(c.key)), c -> struct(c.n AS n, c.key AS key))),
+        q -> named_struct('n', q.n, 'key', q.key, 'check', hash(q.key), 'at', {_at('q.key', width)}))"""
+    # Rounds that follow one without a digest have nothing to do.
+    return f"""aggregate(sequence(1, {ROUNDS}), named_struct('cells', {table}, 'found', 0, 'last', 1),
+        (s, r) -> if(s.last = 0, s, transform(array({single}), p -> named_struct(
             'cells', if(size(p) = 0, s.cells, transform(s.cells, (c, i) -> aggregate(p, c,
-                (x, q) -> if({_in_cell('q.key', 'i', width)},
-                    named_struct('n', x.n - q.n, 'key', x.key ^ q.key, 'check', x.check ^ hash(q.key)), x)))),
-            'found', s.found + size(p)))[0],
+                (x, q) -> if(array_contains(q.at, i),
+                    named_struct('n', x.n - q.n, 'key', x.key ^ q.key, 'check', x.check ^ q.check), x)))),
+            'found', s.found + size(p), 'last', size(p)))[0]),
         s -> if(exists(s.cells, c -> c.n != 0 OR c.key != 0), CAST(NULL AS INT), s.found))"""
 
 
@@ -139,6 +148,22 @@ def likeness(a: str, b: str, table_a: str, table_b: str) -> Column:
     )
 
 
+def _longs(values: list[int]) -> Column:
+    """A constant array, however long, as one literal."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
+def _range_of(value: Column, cuts: list[int]) -> Column:
+    """How many of the sorted `cuts` are below a value, so that equal values share a
+    range. The cuts are searched in blocks first."""
+    if not cuts:
+        return F.lit(0)
+    block = math.isqrt(len(cuts)) + 1
+    ends = cuts[block - 1 :: block]
+    full = F.size(F.filter(_longs(ends), lambda c: c < value)) if ends else F.lit(0)
+    return full * block + F.size(F.filter(F.slice(_longs(cuts), full * block + 1, F.lit(block)), lambda c: c < value))
+
+
 def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     """`docs` with column `next`, a struct of `columns` of the row with the next
     larger id; the last row gets the first. A null id is smaller than any other,
@@ -149,31 +174,21 @@ def with_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
     rows is needed in one place."""
     lowest = -(1 << 63)
     rows = docs.withColumn("_order", F.coalesce(F.col(id_col).cast("long"), F.lit(lowest).cast("long")))
-    cuts = rows.select(
-        F.percentile_approx("_order", [k / RANGES for k in range(1, RANGES)], 10 * RANGES)
-    ).first()[0]
-    # A range starts just above its cut, so equal ids share a range.
-    cut = F.array(*[F.lit(c).cast("long") for c in sorted(set(cuts or []))])
-    rows = rows.withColumn(
-        "_range", F.size(F.filter(cut, lambda c: c < F.col("_order"))) if cuts else F.lit(0)
-    )
+    ranges = min(rows.count() // RANGE_ROWS + 1, MOST_RANGES)
+    limits = [k / ranges for k in range(1, ranges)]
+    cuts = rows.select(F.percentile_approx("_order", limits, 10 * ranges)).first()[0] if limits else []
+    rows = rows.withColumn("_range", _range_of(F.col("_order"), sorted(set(cuts or []))))
     first = sorted(rows.groupBy("_range").agg(F.min("_order")).collect())
     if not first:
         return docs.withColumn("next", F.struct(*columns))
-    before = {order: (first[k - 1][0], k == 0) for k, (_, order) in enumerate(first)}
-    homes = F.create_map(*[F.lit(x) for order, (r, wraps) in before.items() for x in (order, 2 * r + wraps)])
-    guest = homes[F.col("_order")]
-    sent = rows.withColumn(
-        "_home",
-        F.explode(
-            F.when(guest.isNull(), F.array(F.struct(F.col("_range").alias("at"), F.lit(0).alias("guest")))).otherwise(
-                F.array(
-                    F.struct(F.col("_range").alias("at"), F.lit(0).alias("guest")),
-                    F.struct(F.floor(guest / 2).cast("int").alias("at"), F.lit(1).alias("guest")),
-                )
-            )
-        ),
-    )
+    # By range: its first id and the range before it; the first range follows the last.
+    own, before = [lowest] * (first[-1][0] + 1), [0] * (first[-1][0] + 1)
+    for k, (number, order) in enumerate(first):
+        own[number], before[number] = order, first[k - 1][0]
+    home = F.struct(F.col("_range").alias("at"), F.lit(0).alias("guest"))
+    visit = F.struct(F.get(_longs(before), F.col("_range")).cast("int").alias("at"), F.lit(1).alias("guest"))
+    leads = F.col("_order") == F.get(_longs(own), F.col("_range"))
+    sent = rows.withColumn("_home", F.explode(F.when(leads, F.array(home, visit)).otherwise(F.array(home))))
     order = Window.partitionBy("_home.at").orderBy("_home.guest", "_order", *[F.xxhash64(c) for c in columns[:1]])
     return (
         sent.withColumn("next", F.lead(F.struct(*columns)).over(order))
@@ -192,9 +207,11 @@ def compare_versions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     are compared like any other; an empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    # Found once per text: the next document's come along with it.
+    rows = rows.withColumn("own", digests(F.col("text"))).withColumn("own_table", fingerprint("own"))
     quarter = F.floor(F.col("n_chars") / 4).cast("int")
     pairs = (
-        with_next(rows, "id", ["text"])
+        with_next(rows, "id", ["text", "own", "own_table"])
         .withColumn("n_chars", F.length("text").cast("long"))
         .withColumn(
             "edited_text",
@@ -204,13 +221,11 @@ def compare_versions(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             ),
         )
         .select(
-            "id", "n_chars", "edited_text",
-            digests(F.col("text")).alias("own"), digests(F.col("edited_text")).alias("edited"),
-            digests(F.col("next.text")).alias("following"),
+            "id", "n_chars", "edited_text", "own", "own_table", digests(F.col("edited_text")).alias("edited"),
+            F.col("next.own").alias("following"), F.col("next.own_table").alias("following_table"),
         )
+        .withColumn("edited_table", fingerprint("edited"))
     )
-    for name in ("own", "edited", "following"):
-        pairs = pairs.withColumn(f"{name}_table", fingerprint(name))
     return pairs.select(
         F.col("id").alias(id_col), "n_chars", "edited_text",
         as_text("own_table").alias("fingerprint"), as_text("edited_table").alias("edited_fingerprint"),

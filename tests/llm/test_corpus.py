@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from shelfstar.llm import language_model, toxicity, url_filter, versions, warc
@@ -96,6 +97,19 @@ def test_texts_in_one_line_keep_most_of_their_likeness_when_edited(spark):
         assert r["near_next"] < 0.1
 
 
+@pytest.mark.parametrize("range_rows", [1000, 7, 1])
+def test_every_row_finds_the_next_one(spark, monkeypatch, range_rows):
+    monkeypatch.setattr(versions, "RANGE_ROWS", range_rows)
+    ids = [*random.Random(5).sample(range(-1000, 1000), 120), None]
+    rows = spark.createDataFrame([(i, str(i)) for i in ids], "id long, text string")
+    order = sorted(ids, key=lambda i: -(10**9) if i is None else i)
+    expected = {(i, str(following)) for i, following in zip(order, [*order[1:], order[0]])}
+    found = versions.with_next(rows, "id", ["text"]).select("id", "next.text").collect()
+    assert {tuple(r) for r in found} == expected and len(found) == len(ids)
+    alike = rows.where("id IS NULL").unionByName(rows.where("id IS NULL"))
+    assert [r["next"]["text"] for r in versions.with_next(alike, "id", ["text"]).collect()] == ["None", "None"]
+
+
 def test_toxic_words_are_found_in_new_forms(spark, tmp_path):
     rng = random.Random(2)
     plain = ["river", "table", "window", "garden", "music", "paper"]
