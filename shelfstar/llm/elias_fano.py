@@ -16,11 +16,11 @@ class PackedInts:
 
     @staticmethod
     def pack(values: np.ndarray, bits: int) -> np.ndarray:
-        """The words that hold `values`, and one more so that reads may overlap."""
+        """The words that hold `values`, and spare ones, as reads take the next word too."""
         raw = values.astype("<u8").view(np.uint8).reshape(-1, 8)
         flags = np.unpackbits(raw[:, : (bits + 7) // 8], axis=1, bitorder="little")[:, :bits]
         packed = np.packbits(flags, bitorder="little")
-        return np.concatenate([packed, np.zeros(-len(packed) % 8 + 8, np.uint8)]).view("<u8")
+        return np.concatenate([packed, np.zeros(-len(packed) % 8 + 16, np.uint8)]).view("<u8")
 
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
         bit = at * self.bits

@@ -10,7 +10,9 @@ its successors, in which a binary search finds the word.
 
 Probabilities are smoothed by interpolated absolute discounting; single words
 have (count + 1) / (tokens + distinct words + 1). Everything the model holds is
-counted over all training texts, in tasks that each write one shard.
+counted over all training texts, in tasks that each write one shard. A shard has the
+runs that begin with a range of words; what follows a frequent word is divided over
+several shards by ranges of the next word.
 """
 
 from __future__ import annotations
@@ -63,9 +65,13 @@ class Vocabulary:
     parts: list[tuple[str, int, int]]  # path, first hash, number of the first word
     words: int
     tokens: int
+    texts: int
+    # Numbers and counts of the words with more than `frequent` uses; there are at
+    # most tokens / frequent of them.
+    frequent: dict[int, int]
 
     @classmethod
-    def build(cls, docs: DataFrame, text_col: str, folder: str) -> Vocabulary:
+    def build(cls, docs: DataFrame, text_col: str, folder: str, frequent: int) -> Vocabulary:
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):
                 distinct, codes, _ = coded_words(batch.column("text").to_pylist(), END)
@@ -101,11 +107,19 @@ class Vocabulary:
         for row in sorted(files.collect(), key=lambda r: r["first"]):
             parts.append((row["path"], row["first"], words))
             words, tokens = words + row["words"], tokens + row["tokens"]
-        return cls(parts, words, tokens)
+        built = cls(parts, words, tokens, 0, {})
+        end = _hashes([END])
+        built.texts = int(built.find_hashes(end)[1][0])
+        often = [r["word"] for r in counted.where((F.col("n") > frequent) & (F.col("word") != int(end[0]))).collect()]
+        number, count = built.find_hashes(np.array(often, np.int64))
+        built.frequent = dict(zip(number.tolist(), count.tolist()))
+        return built
 
     def find(self, distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Number (-1 if unseen) and count of each word."""
-        hashes = _hashes(distinct)
+        return self.find_hashes(_hashes(distinct))
+
+    def find_hashes(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         order = np.argsort(hashes)
         wanted = hashes[order]
         number, count = np.full(len(wanted), -1), np.zeros(len(wanted), np.int64)
@@ -146,7 +160,7 @@ def _runs(codes: np.ndarray, counts: np.ndarray, number: np.ndarray, start: int,
 
 def _collapse(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct runs in order, with the sums of their counts."""
-    if len(runs) == 2:  # one sort of both words together
+    if len(runs) == 2 and runs.max(initial=0) < 1 << 31:  # one sort of both words together
         key = runs[0] << 32 | runs[1] + 1
         order = np.argsort(key)
     else:
@@ -157,10 +171,13 @@ def _collapse(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return runs[:, first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
 
 
-def _build_shard(runs: np.ndarray, counts: np.ndarray, low: int, high: int) -> tuple[bytes, dict]:
+def _build_shard(
+    runs: np.ndarray, counts: np.ndarray, low: int, high: int, uses_of_first: int | None
+) -> tuple[bytes, dict]:
     """The arrays of a shard in one block of bytes, and where each lies. `runs`
     are distinct and in order; their first words have numbers from `low` to
-    below `high`."""
+    below `high`. If other shards have runs of its only first word, too,
+    `uses_of_first` says how many there are in all."""
     arrays: dict[str, np.ndarray] = {}
     about = {"low": low}
     # Nodes of the level above: every number in the range, seen or not.
@@ -174,6 +191,8 @@ def _build_shard(runs: np.ndarray, counts: np.ndarray, low: int, high: int) -> t
         above = parent[first]
         successors = np.bincount(above, minlength=parents)
         total = np.bincount(above, uses, parents)
+        if level == 1 and uses_of_first is not None:
+            total[:], about["successors"] = uses_of_first, len(first)
         first_child = np.r_[0, np.cumsum(successors)]
         low_bits, unary, ones, about[f"bits{level}"] = EliasFano.encode(first_child)
         arrays |= {f"low{level}": low_bits, f"unary{level}": unary, f"ones{level}": ones}
@@ -209,6 +228,9 @@ class Shard:
             words = PackedInts(part["words"], about[f"word_bits{level}"])
             self.levels.append((first, words, part["share"], part["left"]))
             level += 1
+        if "left" in about:
+            first, words, share, _ = self.levels[0]
+            self.levels[0] = first, words, share, _quantise(np.array([about["left"]]))
 
     def score(self, context: np.ndarray, word: np.ndarray, shorter: np.ndarray) -> np.ndarray:
         """Probability of each `word` after its `context` (rows of word numbers,
@@ -248,12 +270,53 @@ def _successor(words: PackedInts, start: np.ndarray, stop: np.ndarray, wanted: n
     return found
 
 
+@dataclass
+class Places:
+    """Which shard has a run, by its first two words: ranges of the first word, then
+    for each frequent first word ranges of the second."""
+
+    words: int
+    ranges: int
+    frequent: np.ndarray  # sorted numbers of the frequent first words
+    uses: np.ndarray
+    first_shard: np.ndarray  # of each frequent word, and the number of all shards
+
+    @classmethod
+    def plan(cls, vocabulary: Vocabulary, shard_tokens: int) -> Places:
+        uses = dict(vocabulary.frequent)
+        if vocabulary.texts > shard_tokens:  # the mark before the first word of a text
+            uses[vocabulary.words] = vocabulary.texts
+        frequent = np.array(sorted(uses), np.int64)
+        count = np.array([uses[k] for k in frequent.tolist()], np.int64)
+        ranges = -(-(vocabulary.tokens - int(count.sum())) // shard_tokens)
+        ranges = max(ranges, 1)
+        return cls(vocabulary.words, ranges, frequent, count, ranges + np.r_[0, np.cumsum(-(-count // shard_tokens))])
+
+    def shard(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        out = first * self.ranges // (self.words + 1)
+        if len(self.frequent):
+            at = np.minimum(np.searchsorted(self.frequent, first), len(self.frequent) - 1)
+            own = np.flatnonzero(self.frequent[at] == first)
+            start, stop = self.first_shard[at[own]], self.first_shard[at[own] + 1]
+            out[own] = start + np.maximum(second[own], 0) * (stop - start) // (self.words + 1)
+        return out
+
+    def first_words(self, shard: int) -> tuple[int, int, int | None]:
+        """Range of the first words of a shard, and the uses of a frequent one."""
+        if shard < self.ranges:
+            low, high = (-(-k * (self.words + 1) // self.ranges) for k in (shard, shard + 1))
+            return low, high, None
+        at = int(np.searchsorted(self.first_shard, shard, "right")) - 1
+        return int(self.frequent[at]), int(self.frequent[at]) + 1, int(self.uses[at])
+
+
 @dataclass
 class LanguageModel:
-    """The vocabulary and the shards of the trie, by ranges of the first word."""
+    """The vocabulary and the shards of the trie, in the order of `places`."""
 
     vocabulary: Vocabulary
     order: int
+    places: Places
     shards: list[tuple[str, dict] | None]
     opened: dict[int, Shard] = field(default_factory=dict)
 
@@ -284,7 +347,7 @@ class LanguageModel:
         for length in range(1, self.order):
             own = np.flatnonzero((since >= length - 1) & (line[np.maximum(place - length, 0)] >= 0))
             context = np.stack([line[place[own] - k] for k in range(length, 0, -1)])
-            shard = _shard_of(context[0], self.vocabulary.words, len(self.shards))
+            shard = self.places.shard(context[0], context[1] if length > 1 else word[own])
             order = np.argsort(shard, kind="stable")
             cuts = np.searchsorted(shard[order], np.arange(len(self.shards) + 1))
             longer = chance.copy()
@@ -301,32 +364,31 @@ class LanguageModel:
         }
 
 
-def _shard_of(first: np.ndarray, words: int, shards: int) -> np.ndarray:
-    """Shard of the runs with these first words; the start mark has number `words`."""
-    return first * shards // (words + 1)
-
-
 def train(docs: DataFrame, text_col: str, folder: str, order: int = 2, shard_tokens: int = SHARD_TOKENS) -> LanguageModel:
     """Count all runs of up to `order` words of `docs` and write the trie to `folder`.
 
     Null and empty texts consist of their end. Without any text every word has
     probability one."""
-    vocabulary = Vocabulary.build(docs, text_col, f"{folder}/vocabulary")
-    words, shards = vocabulary.words, -(-vocabulary.tokens // shard_tokens) or 1
+    vocabulary = Vocabulary.build(docs, text_col, f"{folder}/vocabulary", shard_tokens)
+    places = Places.plan(vocabulary, shard_tokens)
+    words, shards = vocabulary.words, int(places.first_shard[-1])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             distinct, codes, counts = coded_words(batch.column("text").to_pylist(), END)
             runs = _runs(codes, counts, vocabulary.find(distinct)[0], words, order)
             runs, uses = _collapse(runs, np.ones(runs.shape[1], np.int64))
-            shard = _shard_of(runs[0], words, shards)
+            shard = places.shard(runs[0], runs[1])
+            if len(places.frequent):
+                by_shard = np.argsort(shard, kind="stable")
+                runs, uses, shard = runs[:, by_shard], uses[by_shard], shard[by_shard]
             cuts = np.searchsorted(shard, np.arange(shards + 1))
             own = np.flatnonzero(np.diff(cuts)).tolist()
             parts = [slice(cuts[k], cuts[k + 1]) for k in own]
             yield pa.record_batch(
                 [
                     pa.array(own, pa.int32()),
-                    pa.array([runs[:, p].astype("<i4").tobytes() for p in parts], pa.binary()),
+                    pa.array([runs[:, p].astype("<i8").tobytes() for p in parts], pa.binary()),
                     pa.array([uses[p].astype("<u4").tobytes() for p in parts], pa.binary()),
                 ],
                 ["shard", "runs", "uses"],
@@ -335,11 +397,10 @@ def train(docs: DataFrame, text_col: str, folder: str, order: int = 2, shard_tok
     def build(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
         runs = np.concatenate(
-            [np.frombuffer(x, "<i4").reshape(order, -1) for x in table.column("runs").to_pylist()], axis=1
-        ).astype(np.int64)
+            [np.frombuffer(x, "<i8").reshape(order, -1) for x in table.column("runs").to_pylist()], axis=1
+        )
         uses = np.concatenate([np.frombuffer(x, "<u4") for x in table.column("uses").to_pylist()]).astype(np.int64)
-        low, high = (-(-k * (words + 1) // shards) for k in (shard, shard + 1))
-        block, about = _build_shard(*_collapse(runs, uses), low, high)
+        block, about = _build_shard(*_collapse(runs, uses), *places.first_words(shard))
         store, path = open_store(folder)
         name = f"shard-{uuid.uuid4().hex}"
         with store.open_output_stream(f"{path}/{name}") as file:
@@ -353,7 +414,13 @@ def train(docs: DataFrame, text_col: str, folder: str, order: int = 2, shard_tok
     found: list[tuple[str, dict] | None] = [None] * shards
     for row in built.collect():  # one row per shard
         found[row["shard"]] = row["path"], json.loads(row["about"])
-    return LanguageModel(vocabulary, order, found)
+    for start, stop, uses in zip(places.first_shard, places.first_shard[1:], places.uses):
+        # What is left for shorter contexts depends on all successors of the word. A
+        # range without any is like one whose successors were not asked for.
+        parts = [part for part in found[start:stop] if part]
+        left = DISCOUNT * sum(about["successors"] for _, about in parts) / uses
+        found[start:stop] = [(path, {**about, "left": left}) for path, about in (p or parts[0] for p in found[start:stop])]
+    return LanguageModel(vocabulary, order, places, found)
 
 
 def scores(docs: DataFrame, id_col: str, text_col: str, model: LanguageModel) -> DataFrame:

@@ -151,12 +151,12 @@ def judged_urls(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Probability of every document under a bigram model of the corpus. A
+    """Probability of every document under a trigram model of the corpus. A
     seventh of the ids is held out from the counts, to compare the scores of
     new documents with those of single words."""
     docs = _table(spark, base_dir, "documents")
     held_out = F.coalesce(_remainder("doc_id", 7) == 2, F.lit(False))
-    model = language_model.train(docs.where(~held_out), "text", run_folder(spark, "language-model"))
+    model = language_model.train(docs.where(~held_out), "text", run_folder(spark, "language-model"), order=3)
     return language_model.scores(docs, "doc_id", "text", model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens"), "base_score", "score",

@@ -133,16 +133,20 @@ def test_toxic_words_are_found_in_new_forms(spark, tmp_path):
 
 def test_compact_sequences_give_their_values_back():
     values = np.sort(np.random.default_rng(0).integers(0, 10**6, 3000))
+    dense = EliasFano(*EliasFano.encode(np.arange(64)))  # no low bits at all
+    assert dense[np.arange(64)].tolist() == list(range(64))
     at = np.arange(3000)
     assert (EliasFano(*EliasFano.encode(values))[at] == values).all()
     assert (PackedInts(PackedInts.pack(values, 20), 20)[at] == values).all()
 
 
-def test_trigram_probabilities_match_plain_counts(spark, tmp_path):
+@pytest.mark.parametrize("shard_tokens", [10_000, 100, 20])
+def test_trigram_probabilities_match_plain_counts(spark, tmp_path, shard_tokens):
     rng = random.Random(3)
     texts = [" ".join(rng.choices("abcdefg", k=rng.randrange(1, 30))) for _ in range(40)] + [None, ""]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    model = language_model.train(docs, "text", str(tmp_path), order=3, shard_tokens=100)
+    model = language_model.train(docs, "text", str(tmp_path), order=3, shard_tokens=shard_tokens)
+    assert bool(len(model.places.frequent)) == (shard_tokens == 20)
     runs = Counter()
     for text in texts:
         line = ["<s>", *(text or "").split(), "</s>"]
@@ -166,6 +170,17 @@ def test_trigram_probabilities_match_plain_counts(spark, tmp_path):
         assert abs(model.score([text])["score"][0] - expected) < 1e-3 * len(line)
 
 
+@pytest.mark.parametrize("texts, last", [(["one two", "two", None], 0.25 / 3 + 0.75 * 0.4), (["a b c d e f"], None), ([], None)])
+def test_few_short_texts_make_a_model(spark, tmp_path, texts, last):
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    model = language_model.train(docs, "text", str(tmp_path), order=3)
+    found = language_model.scores(docs.select("text", "text").toDF("id", "text"), "id", "text", model).collect()
+    assert len(found) == len(texts) and all(r["score"] < 0 for r in found)
+    if last:  # an empty text: its end after the start, which three words follow once each
+        (empty,) = [r for r in found if r["id"] is None]
+        assert abs(empty["score"] - math.log10(last)) < 1e-3
+
+
 def test_pipeline_stages_keep_columns_and_drop_copies(spark, tmp_path):
     text = " ".join(f"word{i}" for i in range(3000))
     rows = [(1, text, 0), (2, text, 1), (3, text.replace("word9 ", "other "), 2), (4, "clean", 3), (4, "clean", 3), (None, None, None)]
