@@ -32,7 +32,7 @@ WIDTH = 4
 ROUNDS = 8
 # Larger tables are split by digest into tables for about this many paragraphs,
 # which keeps the work in proportion to the text.
-TABLE_PARAGRAPHS = 24
+TABLE_PARAGRAPHS = 8
 # Neighbouring documents are looked up in ranges of ids of about this many rows. From
 # MOST_RANGES on, ranges grow instead: their limits are part of every task.
 RANGE_ROWS = 1000
@@ -77,14 +77,19 @@ def _at(key: str, width: str) -> str:
         CAST(2 * {width} + pmod(shiftright({key}, 42), {width}) AS INT))"""
 
 
-def _table(keys: str, width: str) -> str:
-    """Cells with the number of digests, their XOR and that of their checks. The
-    cells of each digest are looked up once, in an array of one element."""
-    placed = f"transform({keys}, k -> named_struct('key', k, 'check', hash(k), 'at', {_at('k', width)}))"
-    return f"""transform(array({placed}), p -> transform(sequence(0, CAST(3 * {width} - 1 AS INT)), i -> aggregate(p,
+def _table(keys: str, width: str, less: str = "") -> str:
+    """Cells with the number of digests, their XOR and that of their checks; with
+    `less`, the difference from the table of those digests, put in as minus one each.
+    The cells of each digest are looked up once, in an array of one element."""
+
+    def placed(own: str, n: int) -> str:
+        return f"transform({own}, k -> named_struct('n', {n}, 'key', k, 'check', hash(k), 'at', {_at('k', width)}))"
+
+    entries = f"concat({placed(keys, 1)}, {placed(less, -1)})" if less else placed(keys, 1)
+    return f"""transform(array({entries}), p -> transform(sequence(0, CAST(3 * {width} - 1 AS INT)), i -> aggregate(p,
         named_struct('n', 0, 'key', 0L, 'check', 0),
         (s, k) -> if(array_contains(k.at, i),
-            named_struct('n', s.n + 1, 'key', s.key ^ k.key, 'check', s.check ^ k.check), s))))[0]"""
+            named_struct('n', s.n + k.n, 'key', s.key ^ k.key, 'check', s.check ^ k.check), s))))[0]"""
 
 
 def _subtract(a: str, b: str) -> str:
@@ -134,14 +139,16 @@ def likeness(a: str, b: str, table_a: str, table_b: str) -> Column:
 
     def larger(x: str, y: str, factor: int) -> str:
         width = f"{factor * (TABLE_PARAGRAPHS // 2 + 2)}"
-        return _peel(_subtract(_table(x, width), _table(y, width)), width)
+        return _peel(_table(x, width, y), width)
 
     def own(keys: str) -> str:
-        return f"filter({keys}, k -> pmod(shiftright(k, 40), {groups}) = g)"
+        return f"filter({keys}, k -> pmod(shiftright(k, 40), m) = g)"
 
     exact = "size(array_except(p.x, p.y)) + size(array_except(p.y, p.x))"
-    retried = f"""aggregate(transform(sequence(0, {groups} - 1), g -> named_struct('x', {own(a)}, 'y', {own(b)})),
-        0, (d, p) -> d + coalesce({', '.join(larger('p.x', 'p.y', f) for f in (1, 3, 8))}, {exact}))"""
+    # The number of groups, `m`, is found once.
+    retried = f"""transform(array({groups}), m -> aggregate(
+        transform(sequence(0, m - 1), g -> named_struct('x', {own(a)}, 'y', {own(b)})),
+        0, (d, p) -> d + coalesce({', '.join(larger('p.x', 'p.y', f) for f in (1, 3, 8))}, {exact})))[0]"""
     return F.expr(
         f"""if(size({a}) + size({b}) = 0, 1D,
             1D - coalesce({small}, {retried}) / (size({a}) + size({b})))"""
