@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -127,10 +126,9 @@ class SpellingModel:
 _ARRAYS = (("spans", "<u8"), ("span_ratio", "<f4"), ("contexts", "<u8"), ("context_ratio", "<f4"))
 
 
-@lru_cache(maxsize=2)
 def stored_model(folder: str) -> SpellingModel:
-    """One model per process: the tasks that a worker runs one after the other share
-    the words looked up."""
+    """The model in `folder`. Each task opens it anew, so that a worker keeps nothing
+    of it, nor of the words looked up, for what it does afterwards."""
     return SpellingModel(*[flat_array(f"{folder}/{name}", kind) for name, kind in _ARRAYS], folder=folder)
 
 
