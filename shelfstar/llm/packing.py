@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfstar.llm.tokens import TextEncoder
+from shelfstar.llm.tokens import TextEncoder, shared_encoder
 from shelfstar.llm.topics import K1, B, TopicOrder
 from shelfstar.llm.words import slices
 from shelfstar.sources.storage import materialize
@@ -173,6 +173,8 @@ def pack(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence, used = TaskContext.get().partitionId() << 32, 0
         last: list[tuple] = []  # pieces of the open sequence
+        # Workers that encoded texts before make room for the index.
+        shared_encoder.cache_clear()
 
         for ids, texts in _shards(batches):
             index = ShardIndex(texts, idf, mean_length)
