@@ -372,6 +372,7 @@ def train(docs: DataFrame, text_col: str, folder: str, order: int = 2, shard_tok
     vocabulary = Vocabulary.build(docs, text_col, f"{folder}/vocabulary", shard_tokens)
     places = Places.plan(vocabulary, shard_tokens)
     words, shards = vocabulary.words, int(places.first_shard[-1])
+    kind = "<i4" if words < (1 << 31) - 1 else "<i8"  # of word numbers on their way to a shard
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -388,7 +389,7 @@ def train(docs: DataFrame, text_col: str, folder: str, order: int = 2, shard_tok
             yield pa.record_batch(
                 [
                     pa.array(own, pa.int32()),
-                    pa.array([runs[:, p].astype("<i8").tobytes() for p in parts], pa.binary()),
+                    pa.array([runs[:, p].astype(kind).tobytes() for p in parts], pa.binary()),
                     pa.array([uses[p].astype("<u4").tobytes() for p in parts], pa.binary()),
                 ],
                 ["shard", "runs", "uses"],
@@ -397,8 +398,8 @@ def train(docs: DataFrame, text_col: str, folder: str, order: int = 2, shard_tok
     def build(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
         runs = np.concatenate(
-            [np.frombuffer(x, "<i8").reshape(order, -1) for x in table.column("runs").to_pylist()], axis=1
-        )
+            [np.frombuffer(x, kind).reshape(order, -1) for x in table.column("runs").to_pylist()], axis=1
+        ).astype(np.int64)
         uses = np.concatenate([np.frombuffer(x, "<u4") for x in table.column("uses").to_pylist()]).astype(np.int64)
         block, about = _build_shard(*_collapse(runs, uses), *places.first_words(shard))
         store, path = open_store(folder)
