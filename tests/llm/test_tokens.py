@@ -16,7 +16,7 @@ from shelfstar.llm.tokens import TextEncoder
 # Made-up texts with odd characters.
 TEXTS = [
     None, "", " a  b\n", "Don't I'd x's 's 12 345", "é ́x É Über İstanbul ΑΣ ΣΑ K", "<|endoftext|> x<|startoftext|>y <|ENDOFTEXT|>",
-    "🙂👩‍👧 \x85 x\x1cy ​q", "Word word. WORD, word!? (word)", "long " * 5000, "same", "same",
+    "🙂👩‍👧 \x85 x\x1cy ​q", "Word word. WORD, word!? (word)", "İİ. İ, क़. क़ क़क! H̱! ẖ J̌x 12.5% A1!", "long " * 5000, "same", "same",
 ]
 
 
