@@ -198,3 +198,63 @@ def test_top_k_before_names_falls_back_when_the_cut_is_not_safe(spark):
             .collect()
         )
         assert A.popular_products(facts, prod, k=k).collect() == exact
+
+
+# Every filter is met exactly by one row and missed narrowly by another.
+def test_best_deals_limits_order_and_score(spark):
+    c = cat(spark, [(1, "A|X", "X", 2)])
+    rows = [
+        ("P1", 1, D("100"), D("300"), D("50.01"), D("4.00"), 100, DAY),
+        ("P2", 1, D("200"), D("600"), D("60"), D("4.50"), 1000, DAY),
+        ("P3", 1, D("100"), D("300"), D("60"), D("3.99"), 1000, DAY),
+        ("P4", 1, D("100"), D("300"), D("60"), D("4.50"), 99, DAY),
+        ("P5", 1, D("100"), D("200"), D("50"), D("4.50"), 1000, DAY),
+        ("P6", 1, D("200"), D("700"), D("70"), D("4.00"), 200, DAY),
+    ]
+    names = spark.createDataFrame([(f"P{i}", f"name {i}") for i in range(1, 7)], "product_id string, product_name string")
+    got = [(r.product_id, r.product_name, r.category, r.value_score) for r in A.best_deals(fact(spark, rows), names, c).collect()]
+    assert got == [("P2", "name 2", "X", 22.5), ("P1", "name 1", "X", 4.0), ("P6", "name 6", "X", 4.0)]
+
+
+def test_hidden_gems_limits_order_and_index(spark):
+    c = cat(spark, [(1, "A|X", "X", 2)])
+    rows = [
+        ("P1", 1, D("1000"), D("1200"), D("10"), D("4.50"), 500, DAY),
+        ("P2", 1, D("1000.01"), D("1200"), D("10"), D("5.00"), 5000, DAY),
+        ("P3", 1, D("500"), D("600"), D("10"), D("4.49"), 5000, DAY),
+        ("P4", 1, D("500"), D("600"), D("10"), D("5.00"), 499, DAY),
+        ("P5", 1, D("500"), D("600"), D("10"), D("5.00"), 1000, DAY),
+    ]
+    names = spark.createDataFrame([(f"P{i}", f"name {i}") for i in range(1, 6)], "product_id string, product_name string")
+    got = [(r.product_id, r.value_index) for r in A.hidden_gems(fact(spark, rows), names, c).collect()]
+    assert got == [("P5", 10.0), ("P1", 2.25)]
+
+
+def test_category_reports_on_one_small_warehouse(spark):
+    c = cat(spark, [(1, "A|X", "X", 2), (2, "A|Y", "Y", 2), (3, "A|B|W", "W", 3), (4, "A|B|Z", "Z", 3), (5, "C|V", "V", 2)])
+    ratings = {1: "4.5 4.5 4.0 3.0 4.0", 2: "5 5 5 1 1", 3: "4.5 4.5 4.4 4.4 4.4", 4: "5 5 5 5"}
+    f = fact(
+        spark,
+        [
+            (f"P{key}{i}", key, D("10"), D("20"), D("50"), D(rating), 7, DAY)
+            for key, own in ratings.items()
+            for i, rating in enumerate(own.split())
+        ],
+    )
+    high = A.high_quality_categories(f, c).collect()
+    assert [tuple(r) for r in high] == [
+        ("Y", 5, 3, 60.0, 3.4, 50.0, 7), ("W", 5, 2, 40.0, 4.44, 50.0, 7), ("X", 5, 2, 40.0, 4.0, 50.0, 7),
+    ]
+    assert [(r.category, r.avg_rating) for r in A.weak_categories(f, c).collect()] == [("Y", 3.4), ("X", 4.0), ("W", 4.44)]
+    reviews = [tuple(r) for r in A.top_categories_by_reviews(f, c, k=3).collect()]
+    assert reviews == [("W", 35), ("X", 35), ("Y", 35)]
+    assert [tuple(r) for r in A.quality_by_depth(f, c).collect()] == [(2, 10, 3.7, 7), (3, 9, 4.69, 7)]
+    assert tuple(A.category_coverage(f, c).first()) == (5, 5, 4, 4)
+
+
+def test_popular_categories_count_bridge_rows_by_path(spark):
+    c = cat(spark, [(1, "A|X", "X", 2), (2, "B|X", "X", 2), (3, "A|B", "B", 2)])
+    bridge = spark.createDataFrame(
+        [(f"P{i}", key) for i, key in enumerate([1, 1, 1, 2, 2, 3, 3, 9, None])], "product_id string, category_key int"
+    )
+    assert [tuple(r) for r in A.popular_categories(bridge, c).collect()] == [("A|X", 3), ("A|B", 2), ("B|X", 2)]
