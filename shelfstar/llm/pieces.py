@@ -131,10 +131,11 @@ class PieceModel:
 
     def decode(self, ids: bytes) -> str:
         """The text of ids: pieces joined, bytes put together, the space that
-        encoding puts in front taken off."""
+        encoding puts in front taken off. Ids that the model does not have are an error."""
         known = np.frombuffer(ids, "<u4")
-        known = known[known < len(self.raw)].tolist()
-        text = b"".join(map(self.raw.__getitem__, known)).decode("utf-8", "replace").replace(SPACE, " ")
+        if known.size and known.max() >= len(self.raw):
+            raise ValueError(f"id {known.max()} is not among the model's {len(self.raw)} pieces")
+        text = b"".join(map(self.raw.__getitem__, known.tolist())).decode("utf-8", "replace").replace(SPACE, " ")
         return text.removeprefix(" ")
 
 
@@ -146,7 +147,8 @@ def shared_model(path: str) -> PieceModel:
 
 
 def encode(docs: DataFrame, id_col: str, text_col: str, path: str) -> DataFrame:
-    """Id and `ids` (little-endian unsigned 32-bit integers) of every text."""
+    """Id and `ids` (little-endian unsigned 32-bit integers) of every text; none for a
+    null or empty text. An empty table gives an empty result."""
     model = PieceModel(path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

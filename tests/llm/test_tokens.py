@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shelfstar.llm.packing import pack
-from shelfstar.llm.pieces import PieceModel
+from shelfstar.llm.pieces import PieceModel, encode, with_decoded
 from shelfstar.llm.queries import piece_file, tokenizer_file
 from shelfstar.llm.token_files import read_token_files, write_token_files
 from shelfstar.llm.tokens import TextEncoder
@@ -84,3 +84,14 @@ def test_pieces_have_the_largest_score_and_decode_to_the_text():
     parts = list(model.search("▁" + "ab" * 3000))
     assert len(parts) > 10  # settled on the way
     assert model.encode(None) == model.encode("") == b""
+    with pytest.raises(ValueError):
+        model.decode(np.array([len(model.raw)], "<u4").tobytes())
+
+
+def test_piece_tables_round_trip(spark):
+    texts = [None, "", "same", "same", "two words. 日本 🙂", "long " * 5000 + "text"]
+    docs = spark.createDataFrame([(i or None, t, b"x") for i, t in enumerate(texts)], "doc_id long, text string, ids binary")
+    found = with_decoded(encode(docs, "doc_id", "text", piece_file()), "ids", piece_file()).collect()
+    assert {r["doc_id"]: r["decoded"] for r in found} == {(i or None): t or "" for i, t in enumerate(texts)}
+    assert all(bool(r["ids"]) == bool(r["decoded"]) for r in found)
+    assert encode(docs.limit(0), "doc_id", "text", piece_file()).count() == 0
