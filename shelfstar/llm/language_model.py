@@ -158,17 +158,35 @@ def _runs(codes: np.ndarray, counts: np.ndarray, number: np.ndarray, start: int,
     return runs
 
 
-def _collapse(runs: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct runs in order, with the sums of their counts."""
-    if len(runs) == 2 and runs.max(initial=0) < 1 << 31:  # one sort of both words together
-        key = runs[0] << 32 | runs[1] + 1
-        order = np.argsort(key)
+def _collapse(runs: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs in order, with the sums of their counts (one each if not given)."""
+    if not runs.shape[1]:
+        return runs, np.zeros(0, np.int64)
+    bits = [int(row.max() + 1).bit_length() for row in runs]
+    if sum(bits) < 64:  # one number for a whole run sorts fast
+        key = np.zeros(runs.shape[1], np.int64)
+        for row, size in zip(runs, bits):
+            key <<= size
+            key += row
+            key += 1
+        if counts is None:
+            key.sort()
+        else:
+            order = np.argsort(key)
+            key, counts = key[order], counts[order]
+        first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
+        key = key[first]
+        distinct = np.empty((len(runs), len(first)), runs.dtype)
+        for k in range(len(runs) - 1, -1, -1):
+            distinct[k] = (key & (1 << bits[k]) - 1) - 1
+            key >>= bits[k]
     else:
         order = np.lexsort(runs[::-1])
-    runs = runs[:, order]
-    new = np.r_[True, (runs[:, 1:] != runs[:, :-1]).any(0)] if runs.shape[1] else np.zeros(0, bool)
-    first = np.flatnonzero(new)
-    return runs[:, first], np.add.reduceat(counts[order], first) if len(first) else counts[:0]
+        runs, counts = runs[:, order], None if counts is None else counts[order]
+        first = np.flatnonzero(np.r_[True, (runs[:, 1:] != runs[:, :-1]).any(0)])
+        distinct = runs[:, first]
+    total = runs.shape[1]
+    return distinct, np.diff(first, append=total) if counts is None else np.add.reduceat(counts, first, dtype=np.int64)
 
 
 def _build_shard(
@@ -204,19 +222,19 @@ def _build_shard(
             np.where(successors > 0, DISCOUNT * successors / np.maximum(total, 1), 1.0)
         )
         parent, parents = np.cumsum(new) - 1, len(first)
-    block = b""
+    parts, size = [], 0
     for name, array in arrays.items():
-        raw = array.tobytes()
-        about[name] = [len(block), len(array), array.dtype.str]
-        block += raw + bytes(-len(raw) % 8)
-    return block, about
+        about[name] = [size, len(array), array.dtype.str]
+        parts += [array.tobytes(), bytes(-array.nbytes % 8)]
+        size += array.nbytes + len(parts[-1])
+    return b"".join(parts), about
 
 
 class Shard:
     """A mapped shard of the trie."""
 
     def __init__(self, path: str, about: dict):
-        block = flat_array(path, "u1")
+        block = np.asarray(flat_array(path, "u1"))
         self.low, self.levels = about["low"], []
         level = 1
         while f"bits{level}" in about:
@@ -232,41 +250,40 @@ class Shard:
             first, words, share, _ = self.levels[0]
             self.levels[0] = first, words, share, _quantise(np.array([about["left"]]))
 
-    def score(self, context: np.ndarray, word: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-        """Probability of each `word` after its `context` (rows of word numbers,
-        the oldest first), given the one after the shorter context."""
-        return self._walk(0, context[0] - self.low, context, word, shorter)
-
-    def _walk(self, level, node, context, word, shorter) -> np.ndarray:
+    def score(
+        self, level: int, node: np.ndarray, word: np.ndarray, shorter: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Probability of each `word` after its context, given the one after the shorter
+        context, and the node of the context with the word (-1 if never seen). Contexts
+        are sorted nodes of the level above; at level 0, numbers of single words."""
         first, words, share, left = self.levels[level]
-        last = level == len(context) - 1
-        nodes, at = np.unique(node, return_inverse=True)
-        child = _successor(words, first[nodes][at], first[nodes + 1][at], word if last else context[level + 1])
+        new = np.r_[True, node[1:] != node[:-1]]
+        own, at = node[new] - (0 if level else self.low), np.cumsum(new) - 1
+        child = _successor(words, first[own][at], first[own + 1][at], word)
+        out = _shares(left[own])[at] * shorter
         seen = np.flatnonzero(child >= 0)
-        if last:
-            out = _shares(left[nodes])[at] * shorter
-            out[seen] += _shares(share[child[seen]])
-        else:  # a context that was never seen says no more than the shorter one
-            out = shorter.copy()
-            if len(seen):
-                out[seen] = self._walk(level + 1, child[seen], context[:, seen], word[seen], shorter[seen])
-        return out
+        out[seen] += _shares(share[child[seen]])
+        return out, child
 
 
 def _successor(words: PackedInts, start: np.ndarray, stop: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """Where `wanted` is among the sorted words from `start` to before `stop`; -1 if nowhere."""
-    low, high = start.copy(), stop.copy()
-    open_ = np.flatnonzero(low < high)
-    while len(open_):
-        middle = (low[open_] + high[open_]) >> 1
-        less = words[middle] < wanted[open_]
-        low[open_[less]] = middle[less] + 1
-        high[open_[~less]] = middle[~less]
-        open_ = open_[low[open_] < high[open_]]
-    inside = np.flatnonzero(low < stop)
-    found = np.full(len(low), -1)
-    hit = inside[words[low[inside]] == wanted[inside]]
-    found[hit] = low[hit]
+    # The last successor that is not above the wanted word, or the first one.
+    last, at = start.copy(), np.flatnonzero(stop - start > 1)
+    low, size, word = start[at], (stop - start)[at], wanted[at]
+    while len(at):
+        half = size >> 1
+        middle = low + half
+        np.copyto(low, middle, where=words[middle] <= word)
+        size -= half
+        more = size > 1
+        if 4 * np.count_nonzero(more) < 3 * len(more):
+            last[at] = low
+            at, low, size, word = at[more], low[more], size[more], word[more]
+    inside = np.flatnonzero(start < stop)
+    found = np.full(len(start), -1)
+    hit = inside[words[last[inside]] == wanted[inside]]
+    found[hit] = last[hit]
     return found
 
 
@@ -335,27 +352,27 @@ class LanguageModel:
         number, count = self.vocabulary.find(distinct)
         single = (count + 1) / (self.vocabulary.tokens + self.vocabulary.words + 1)
         first = np.cumsum(counts) - counts
-        runs = _runs(codes, counts, number, self.vocabulary.words, self.order)
-        inner = np.ones(runs.shape[1], bool)
-        inner[first + np.arange(len(counts))] = False
-        # Position of each word in the lines with start marks.
-        place = np.flatnonzero(inner)
-        line = runs[0]
-        since = np.arange(len(codes)) - np.repeat(first, counts)
-        chance = single[codes]
-        word = number[codes]
-        for length in range(1, self.order):
-            own = np.flatnonzero((since >= length - 1) & (line[np.maximum(place - length, 0)] >= 0))
-            context = np.stack([line[place[own] - k] for k in range(length, 0, -1)])
-            shard = self.places.shard(context[0], context[1] if length > 1 else word[own])
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(len(self.shards) + 1))
-            longer = chance.copy()
+        # The words with a start mark before each text, and where each of them is there.
+        line = _runs(codes, counts, number, self.vocabulary.words, 1)[0]
+        place = np.arange(len(codes)) + np.repeat(np.arange(1, len(counts) + 1), counts)
+        chance, word = single[codes], number[codes]
+        # Node and shard of the run that ends at each word and is as long as the context.
+        node, shard = line, np.zeros(len(line), np.int64)
+        for level in range(self.order - 1):
+            own = np.flatnonzero(node[place - 1] >= 0)
+            before = place[own] - 1
+            part = shard[before] if level else self.places.shard(line[before], word[own])
+            order = np.argsort(part << 40 | node[before])
+            own, before, part = own[order], before[order], part[order]
+            context, wanted, found, longer = node[before], word[own], np.full(len(own), -1), chance[own]
+            cuts = np.searchsorted(part, np.arange(len(self.shards) + 1))
             for k in np.flatnonzero(np.diff(cuts)).tolist():
-                at = order[cuts[k] : cuts[k + 1]]
                 if self.shards[k] is not None:
-                    longer[own[at]] = self._shard(k).score(context[:, at], word[own[at]], chance[own[at]])
-            chance = longer
+                    at = slice(cuts[k], cuts[k + 1])
+                    longer[at], found[at] = self._shard(k).score(level, context[at], wanted[at], longer[at])
+            chance[own] = longer
+            node, shard = np.full(len(line), -1), np.zeros(len(line), np.int64)
+            node[place[own]], shard[place[own]] = found, part
         return {
             "n_tokens": counts,
             "n_known": np.add.reduceat(count[codes] > 0, first, dtype=np.int64),
@@ -378,7 +395,7 @@ def train(docs: DataFrame, text_col: str, folder: str, order: int = 2, shard_tok
         for batch in slices(batches, "text"):
             distinct, codes, counts = coded_words(batch.column("text").to_pylist(), END)
             runs = _runs(codes, counts, vocabulary.find(distinct)[0], words, order)
-            runs, uses = _collapse(runs, np.ones(runs.shape[1], np.int64))
+            runs, uses = _collapse(runs)
             shard = places.shard(runs[0], runs[1])
             if len(places.frequent):
                 by_shard = np.argsort(shard, kind="stable")
@@ -397,11 +414,10 @@ def train(docs: DataFrame, text_col: str, folder: str, order: int = 2, shard_tok
 
     def build(table: pa.Table) -> pa.Table:
         shard = table.column("shard")[0].as_py()
-        runs = np.concatenate(
-            [np.frombuffer(x, kind).reshape(order, -1) for x in table.column("runs").to_pylist()], axis=1
-        ).astype(np.int64)
-        uses = np.concatenate([np.frombuffer(x, "<u4") for x in table.column("uses").to_pylist()]).astype(np.int64)
-        block, about = _build_shard(*_collapse(runs, uses), *places.first_words(shard))
+        runs = [np.frombuffer(x.as_buffer(), kind).reshape(order, -1) for x in table.column("runs")]
+        uses = [np.frombuffer(x.as_buffer(), "<u4") for x in table.column("uses")]
+        found = _collapse(np.concatenate(runs, axis=1), np.concatenate(uses))
+        block, about = _build_shard(*found, *places.first_words(shard))
         store, path = open_store(folder)
         name = f"shard-{uuid.uuid4().hex}"
         with store.open_output_stream(f"{path}/{name}") as file:

@@ -42,10 +42,20 @@ def words(text: str | None) -> list[bytes]:
 def coded_words(texts: list[str | None], end: bytes | None = None):
     """The words of all texts as (distinct words, code of each word, number of
     words of each text); `end`, when given, follows the words of every text."""
-    split = [words(t) for t in texts]
-    if end is not None:
-        for own in split:
-            own.append(end)
-    counts = np.fromiter(map(len, split), np.int64, len(split))
-    flat = pa.array([w for own in split for w in own], pa.binary()).dictionary_encode()
-    return flat.dictionary.to_pylist(), flat.indices.to_numpy(), counts
+    raw = pa.array([(t or "").encode("utf-8", "surrogatepass") for t in texts], pa.large_binary())
+    split = pc.ascii_split_whitespace(pc.ascii_lower(raw.view(pa.large_string())))
+    flat, bounds = split.flatten(), split.offsets.to_numpy()
+    # White space at an edge of a text leaves an empty string there.
+    full = pc.binary_length(flat).to_numpy() > 0
+    counts = np.diff(np.r_[0, np.cumsum(full)][bounds])
+    coded = flat.filter(pa.array(full)).dictionary_encode()
+    distinct = coded.dictionary.view(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+    codes = coded.indices.to_numpy()
+    if end is not None and len(texts):
+        counts += 1
+        inner = np.ones(len(codes) + len(texts), bool)
+        inner[np.cumsum(counts) - 1] = False
+        with_ends = np.full(len(inner), len(distinct), codes.dtype)
+        with_ends[inner] = codes
+        distinct, codes = [*distinct, end], with_ends
+    return distinct, codes, counts

@@ -13,8 +13,9 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from shelfstar.llm import language_model, toxicity, url_filter, versions, warc
+from shelfstar.llm import language_model, queries, toxicity, url_filter, versions, warc
 from shelfstar.llm.elias_fano import EliasFano, PackedInts
+from shelfstar.llm.words import coded_words, words
 
 
 def test_archives_read_back_whole_from_small_ranges(spark, tmp_path):
@@ -181,6 +182,24 @@ def test_few_short_texts_make_a_model(spark, tmp_path, texts, last):
         assert abs(empty["score"] - math.log10(last)) < 1e-3
 
 
+def test_document_scores_look_two_words_back(spark, tmp_path):
+    texts = ["a b c", "x b d"] * 60 + ["a b d"]  # as pairs of words all are about equally likely
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r["score"] for r in queries.language_model_scores(spark, str(tmp_path)).collect()}
+    assert len(found) == len(texts)
+    assert found[0] - found[len(texts) - 1] > 0.5
+
+
+def test_words_are_coded_as_they_are_split():
+    texts = [" a  B\x0bb\n", None, "", " \t", "a\x1cb \u00c9\u00a0x \x85 \ud800"]
+    for end in (None, b"\n"):
+        distinct, codes, counts = coded_words(texts, end)
+        expected = [words(t) + [end] * (end is not None) for t in texts]
+        assert [distinct[c] for c in codes] == sum(expected, []) and counts.tolist() == list(map(len, expected))
+        assert len(set(distinct)) == len(distinct) == len(set(sum(expected, [])))
+    assert [len(x) for x in coded_words([], b"\n")] == [0, 0, 0]
+
+
 def test_pipeline_stages_keep_columns_and_drop_copies(spark, tmp_path):
     text = " ".join(f"word{i}" for i in range(3000))
     rows = [(1, text, 0), (2, text, 1), (3, text.replace("word9 ", "other "), 2), (4, "clean", 3), (4, "clean", 3), (None, None, None)]
