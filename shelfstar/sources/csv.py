@@ -5,8 +5,8 @@ or white space at an edge, are quoted and quotes are doubled; values are never
 trimmed; a null is an empty field and an empty string a quoted empty field; UTF-8
 throughout. Spark's own writer quotes either fewer fields or nulls as well, so lines
 are put together here and written as text. A file whose fields may hold line breaks
-cannot be split and is read by one task; pass `multi_line=False` for files without
-such fields, which are then split over tasks.
+cannot be split and is read by one task, so a long table is written as several files;
+pass `multi_line=False` for files without such fields, which are then split over tasks.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 # with white space at an edge, and empty strings, which nulls are not.
 QUOTED = r'[,"|\r\n]|^[\s\p{Z}]|[\s\p{Z}]\z|^\z'
 
+# Rows of a written file at most.
+FILE_ROWS = 100_000
+
 # On reading, an unquoted empty field maps to the NUL marker and from there to
 # null, while a quoted empty field stays an empty string.
 READ_OPTIONS = {
@@ -59,16 +62,18 @@ def _text(df: DataFrame, name: str) -> Column:
     return F.date_format(value, TIMESTAMP_FORMAT) if is_time else value.cast("string")
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Write `df` as a folder of CSV files that each begin with a header, replacing
-    earlier output. An empty table is one file with a header only."""
+def write_csv(df: DataFrame, path: str, file_rows: int = FILE_ROWS) -> None:
+    """Write `df` as a folder of CSV files that each begin with a header and have up to
+    `file_rows` rows, replacing earlier output. An empty table is one file with a header
+    only."""
     header = df.sparkSession.range(1).select(F.concat_ws(",", *[_field(F.lit(c)) for c in df.columns]))
     names = F.lit(header.first()[0])
     line = F.concat_ws(",", *[_field(_text(df, c)) for c in df.columns])
-    # Numbers restart in the lower 33 bits with every task, and a task writes one file.
-    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
+    # Numbers restart in the lower 33 bits with every task, which begins a new file after
+    # every `file_rows` rows.
+    first = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) % file_rows == 0
     lines = df.select(F.when(first, F.concat(names, F.lit("\n"), line)).otherwise(line).alias("line"))
-    writer = (lines if not df.isEmpty() else header).write.mode("overwrite").option("maxRecordsPerFile", 0)
+    writer = (lines if not df.isEmpty() else header).write.mode("overwrite").option("maxRecordsPerFile", file_rows)
     writer.text(path)
 
 

@@ -50,6 +50,15 @@ def test_fields_are_quoted_one_by_one(spark, tmp_path):
     assert read_csv_as(spark, str(tmp_path / "empty"), made).count() == 0
 
 
+def test_a_long_table_is_written_as_several_whole_files(spark, tmp_path):
+    made = spark.range(0, 1000, 1, 2).select("id", F.concat(F.lit('a\n"b",'), "id").alias("text"))
+    write_csv(made, str(tmp_path), file_rows=200)
+    files = [file.read_text() for file in tmp_path.glob("part-*")]
+    assert sorted(text.count(',"a\n') for text in files) == [100, 100, 200, 200, 200, 200]
+    assert all(text.startswith("id,text\n") and text.count("id,text") == 1 for text in files)
+    assert sorted(read_csv_as(spark, str(tmp_path), made).collect()) == made.collect()
+
+
 def _csv(path, header, rows):
     with path.open("w", newline="", encoding="utf-8") as file:
         writer = csv.writer(file)
