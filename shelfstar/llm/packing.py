@@ -35,36 +35,41 @@ _PIECE = ["id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 PIECES = ", ".join(f"{c} long" for c in _PIECE[:-1]) + ", ids binary"
 
 
-def _tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, end_id: int) -> DataFrame:
-    """id and ids (unsigned 32-bit integers, the end id last)."""
-    encoder = TextEncoder(tokenizer)
+def _ids(raw: pa.Buffer | bytes, kind: str) -> np.ndarray:
+    """Stored ids in 32 bits, which sort faster than 16."""
+    return np.frombuffer(raw, kind).astype("<u4", copy=False)
+
+
+def _tokens(docs: DataFrame, id_col: str, text_col: str, encoder: TextEncoder, end_id: int, kind: str) -> DataFrame:
+    """id and ids (integers of `kind`, the end id last)."""
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            raw = [ids + end for ids in encoder.encode(batch.column("text").to_pylist())]
+            found = encoder.encode(batch.column("text").to_pylist())
+            raw = [np.frombuffer(ids + end, "<u4").astype(kind).tobytes() for ids in found]
             yield pa.record_batch([batch.column("id"), pa.array(raw, pa.binary())], ["id", "ids"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     return rows.mapInArrow(run, "id long, ids binary")
 
 
-def by_topic(tokens: DataFrame, idf: np.ndarray, n_docs: int, mean_length: float) -> DataFrame:
+def by_topic(tokens: DataFrame, kind: str, idf: np.ndarray, n_docs: int, mean_length: float) -> DataFrame:
     """`tokens` with their place among all texts: columns leaf and along."""
     sample = tokens.sample(min(1.0, SAMPLE_TEXTS / max(n_docs, 1)), seed=0)
-    sample = sample.select(F.substring("ids", 1, 4 * SAMPLE_IDS).alias("ids")).toArrow().column("ids")
-    order = TopicOrder.fit([np.frombuffer(raw.as_buffer(), "<u4") for raw in sample], idf, mean_length)
+    sample = sample.select(F.substring("ids", 1, np.dtype(kind).itemsize * SAMPLE_IDS).alias("ids")).toArrow().column("ids")
+    order = TopicOrder.fit([_ids(raw.as_buffer(), kind) for raw in sample], idf, mean_length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "ids"):
-            texts = [np.frombuffer(raw.as_buffer(), "<u4") for raw in batch.column("ids")]
+            texts = [_ids(raw.as_buffer(), kind) for raw in batch.column("ids")]
             places = map(pa.array, order.places(texts))
             yield pa.record_batch([batch.column("id"), batch.column("ids"), *places], ["id", "ids", "leaf", "along"])
 
     return tokens.mapInArrow(run, "id long, ids binary, leaf int, along float")
 
 
-def document_frequencies(tokens: DataFrame, size: int) -> tuple[np.ndarray, int, int]:
+def document_frequencies(tokens: DataFrame, kind: str, size: int) -> tuple[np.ndarray, int, int]:
     """In how many rows of `tokens` each id below `size` occurs, the number of
     rows and the number of ids. Only one count per id of the vocabulary reaches
     the driver, whatever the size of the corpus."""
@@ -73,7 +78,7 @@ def document_frequencies(tokens: DataFrame, size: int) -> tuple[np.ndarray, int,
         found, docs, total = np.zeros(size, np.int64), 0, 0
         for batch in batches:
             for raw in batch.column("ids"):
-                ids = np.frombuffer(raw.as_buffer(), "<u4")
+                ids = _ids(raw.as_buffer(), kind)
                 found[np.unique(ids)] += 1
                 docs, total = docs + 1, total + len(ids)
         seen = np.flatnonzero(found)
@@ -164,9 +169,11 @@ def pack(
     that power. Null and empty texts consist of the end id. Ids are longs; repeated
     rows and rows without an id are packed like any other.
     """
-    size = max(TextEncoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
-    tokens = materialize(_tokens(docs, id_col, text_col, tokenizer, end_id), f"{folder}/tokens")
-    frequency, n_docs, n_tokens = document_frequencies(tokens, size)
+    encoder = TextEncoder(tokenizer)
+    size = max(len(encoder.ends), end_id + 1)
+    kind = "<u2" if size <= 1 << 16 else "<u4"  # of ids between the steps
+    tokens = materialize(_tokens(docs, id_col, text_col, encoder, end_id, kind), f"{folder}/tokens")
+    frequency, n_docs, n_tokens = document_frequencies(tokens, kind, size)
     idf = np.log(1 + (n_docs - frequency + 0.5) / (frequency + 0.5))
     mean_length = n_tokens / max(n_docs, 1)
 
@@ -176,7 +183,7 @@ def pack(
         # Workers that encoded texts before make room for the index.
         shared_encoder.cache_clear()
 
-        for ids, texts in _shards(batches):
+        for ids, texts in _shards(batches, kind):
             index = ShardIndex(texts, idf, mean_length)
             lengths = np.fromiter(map(len, texts), np.int64, len(texts))
             rows = []
@@ -194,7 +201,7 @@ def pack(
 
     # The id comes last, so that many copies of one text are dealt over tasks.
     order = ["leaf", "along", F.xxhash64("ids"), "id"]
-    ordered = by_topic(tokens, idf, n_docs, mean_length).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = by_topic(tokens, kind, idf, n_docs, mean_length).repartitionByRange(*order).sortWithinPartitions(*order)
     return ordered.select("id", "ids").mapInArrow(run, PIECES).withColumnRenamed("id", id_col)
 
 
@@ -204,13 +211,13 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], _PIECE)
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[np.ndarray]]]:
+def _shards(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[tuple[list, list[np.ndarray]]]:
     """Runs of sorted texts with about SHARD_TOKENS ids together."""
     ids, texts, held = [], [], 0
     for batch in slices(batches, "ids"):
         for key, raw in zip(batch.column("id").to_pylist(), batch.column("ids").to_pylist()):
             ids.append(key)
-            texts.append(np.frombuffer(raw, "<u4"))
+            texts.append(_ids(raw, kind))
             held += len(texts[-1])
             if held >= SHARD_TOKENS:
                 yield ids, texts

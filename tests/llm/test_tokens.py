@@ -61,6 +61,9 @@ def test_pieces_cover_every_text_once_without_padding(spark, tmp_path):
         sequences[r["sequence_id"]] = r["offset"] + r["length"]
     assert all(n <= 256 and n.bit_count() == 1 for n in sequences.values())
     assert pack(_docs(spark).limit(0), "doc_id", "text", tokenizer_file(), 2, str(tmp_path / "b")).count() == 0
+    # This vocabulary fits into two bytes an id, which is how they are kept in between.
+    stored = spark.read.parquet(str(tmp_path / "a" / "tokens")).selectExpr("sum(length(ids))").first()[0]
+    assert stored == 2 * sum(r["length"] for r in found)
 
 
 def test_pieces_have_the_largest_score_and_decode_to_the_text():
